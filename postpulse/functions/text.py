@@ -79,6 +79,6 @@ def link_host(url) -> Column:
     """Host of a link: after '://' up to '/', '?', '#' or ':'; lower-cased, one
     leading 'www.' removed; NULL when the link has no '://'."""
     u = _col(url)
-    host = F.lower(F.regexp_extract(u, F.lit(r"://([^/?#:]*)"), 1))
+    host = F.lower(F.regexp_extract(u, r"://([^/?#:]*)", 1))
     host = F.regexp_replace(host, F.lit(r"^www\."), F.lit(""))
     return F.when(F.instr(u, "://") > 0, host)

@@ -11,12 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import collection
 from ..operators import enrich as enrich_ops
 from ..operators import ingest as ingest_ops
 from ..operators import master as master_ops
 from ..operators import pending as pending_ops
 from ..operators import scoring as scoring_ops
 from ..operators import search as search_ops
+from ..operators import sentiment_reports as reports
 from ..session import prepare
 from ..sources.tables import read_table
 
@@ -135,3 +137,223 @@ def topic_sentiment_averages(spark: SparkSession, root: str) -> DataFrame:
     """Non-zero sentiment averages per tracked topic."""
     return enrich_ops.topic_averages(load(spark, root, "post_sentiment"),
                                      load(spark, root, "master_posts"))
+
+
+# --- collection reports ---------------------------------------------------------
+
+def raw_posts_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose id, time, counters or text cannot be used, with their problems."""
+    return collection.raw_problems(load(spark, root, "raw_posts"))
+
+
+def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition in raw per topic and ingest date."""
+    return collection.raw_duplicate_profile(load(spark, root, "raw_posts"))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Days between creation and ingest, per ingest date."""
+    return collection.late_arrival_profile(load(spark, root, "raw_posts"))
+
+
+def masterize_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows and posts waiting for the next masterize run."""
+    return collection.masterize_backlog(load(spark, root, "raw_posts"), load(spark, root, "master_posts"))
+
+
+def clean_post_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The master text cleaning applied to every distinct raw text."""
+    return collection.clean_post_texts(load(spark, root, "raw_posts"))
+
+
+def load_counts_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct ids loaded into each layer per audit date."""
+    return collection.load_counts_by_date(load(spark, root, "raw_posts"), load(spark, root, "master_posts"),
+                                          load(spark, root, "post_sentiment"))
+
+
+def topic_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Observations, distinct posts and authors per topic and creation day."""
+    return collection.topic_daily_volume(load(spark, root, "raw_posts"))
+
+
+def hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct archived posts per language, UTC weekday and hour."""
+    return collection.hourly_activity(load(spark, root, "post_archive"))
+
+
+def latest_post_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Latest readable counters of every collected post."""
+    return collection.latest_post_counters(load(spark, root, "raw_posts"))
+
+
+def engagement_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Likes gained between a post's first and last collection date."""
+    return collection.engagement_growth(load(spark, root, "raw_posts"))
+
+
+def archive_recapture_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Archive posts delivered more than once and how their counters moved."""
+    return collection.archive_recapture_changes(load(spark, root, "post_archive"))
+
+
+def hashtag_counts_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most used hashtags of each topic."""
+    return collection.hashtag_counts_per_topic(load(spark, root, "raw_posts"))
+
+
+def top_posters_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The ten authors with most distinct posts in each topic."""
+    return collection.top_posters_per_topic(load(spark, root, "raw_posts"))
+
+
+def mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred most mentioned handles."""
+    return collection.mention_counts(load(spark, root, "raw_posts"))
+
+
+def url_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts per linked host."""
+    return collection.url_domain_counts(load(spark, root, "post_archive"))
+
+
+def conversation_thread_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Size and time span of archived threads with two or more posts."""
+    return collection.conversation_thread_stats(load(spark, root, "post_archive"))
+
+
+def topic_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Posts shared by two topics, per topic pair."""
+    return collection.topic_cooccurrence(load(spark, root, "raw_posts"))
+
+
+def reply_retweet_share_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Share of retweets and replies among each topic's posts."""
+    return collection.reply_retweet_share_per_topic(load(spark, root, "raw_posts"))
+
+
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a tracked topic got no collected rows."""
+    return collection.collection_gaps(load(spark, root, "raw_posts"), load(spark, root, "search_catalog"))
+
+
+def request_cap_saturation(spark: SparkSession, root: str) -> DataFrame:
+    """Archive matches per valid request and whether the cap cut any off."""
+    requests = load(spark, root, "search_requests")
+    matches = ingest_ops.request_matches(requests, load(spark, root, "post_archive"))
+    valid = search_ops.validate_requests(requests).where("valid")
+    return collection.request_cap_saturation(matches, valid, ingest_ops.POSTS_PER_REQUEST)
+
+
+# --- master and sentiment reports ----------------------------------------------------
+
+def master_id_multiplicity(spark: SparkSession, root: str) -> DataFrame:
+    """Ids held by several master rows and what makes the copies differ."""
+    return reports.master_id_multiplicity(load(spark, root, "master_posts"))
+
+
+def top_liked_posts_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most liked posts of each topic."""
+    return reports.top_liked_posts_per_topic(load(spark, root, "master_posts"))
+
+
+def language_mix_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each language among a topic's posts."""
+    return reports.language_mix_per_topic(load(spark, root, "master_posts"))
+
+
+def duplicate_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Identical cleaned texts posted under three or more ids."""
+    return reports.duplicate_text_groups(load(spark, root, "master_posts"))
+
+
+def text_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned post lengths per language in fifty-character buckets."""
+    return reports.text_length_distribution(load(spark, root, "master_posts"))
+
+
+def scoring_backlog_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Unscored backlog per language and topic, and groups the queue cannot reach."""
+    return reports.scoring_backlog_by_group(load(spark, root, "master_posts"), load(spark, root, "post_sentiment"))
+
+
+def orphan_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of posts missing from master, and whether raw holds them."""
+    return reports.orphan_sentiment(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"),
+                                    load(spark, root, "raw_posts"))
+
+
+def sentiment_rescore_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the scores of posts scored more than once differ."""
+    return reports.sentiment_rescore_drift(load(spark, root, "post_sentiment"))
+
+
+def scoring_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Share of newly mastered posts that have been scored."""
+    return reports.scoring_coverage_by_day(load(spark, root, "master_posts"), load(spark, root, "post_sentiment"))
+
+
+def current_post_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """One current score per post, from its latest run."""
+    return reports.current_post_sentiment(load(spark, root, "post_sentiment"))
+
+
+def language_topic_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero averages per language and topic, with pair and post counts."""
+    return reports.language_topic_sentiment(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"))
+
+
+def topic_sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per topic."""
+    return reports.topic_sentiment_summary(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"))
+
+
+def topic_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sentiment per topic by post creation day."""
+    return reports.topic_daily_sentiment(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"))
+
+
+def topic_sentiment_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day sentiment per topic, gaps included."""
+    return reports.topic_sentiment_rolling_7d(load(spark, root, "post_sentiment"),
+                                              load(spark, root, "master_posts"))
+
+
+def topic_weekly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Week-over-week change of each topic's average non-zero score."""
+    return reports.topic_weekly_change(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"))
+
+
+def sentiment_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Scores per topic in tenth-wide bins."""
+    return reports.sentiment_score_histogram(load(spark, root, "post_sentiment"),
+                                             load(spark, root, "master_posts"))
+
+
+def sentiment_extremes_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """The five most positive and negative scored posts of each topic."""
+    return reports.sentiment_extremes_per_topic(load(spark, root, "post_sentiment"),
+                                                load(spark, root, "master_posts"))
+
+
+def user_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average sentiment of authors with at least three scored posts."""
+    return reports.user_sentiment_profile(load(spark, root, "post_sentiment"), load(spark, root, "raw_posts"))
+
+
+def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Average sentiment of posts carrying each hashtag."""
+    return reports.hashtag_sentiment(load(spark, root, "post_sentiment"), load(spark, root, "post_archive"))
+
+
+def term_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate lexicon terms: mean stored score of posts containing each word."""
+    return reports.term_sentiment_stats(load(spark, root, "master_posts"), load(spark, root, "post_sentiment"),
+                                        load(spark, root, "sentiment_lexicon"))
+
+
+def lexicon_service_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the lexicon agrees in sign with stored scores, per language."""
+    return reports.lexicon_service_agreement(load(spark, root, "master_posts"),
+                                             load(spark, root, "post_sentiment"),
+                                             load(spark, root, "sentiment_lexicon"))
