@@ -19,6 +19,7 @@ from ..operators import pending as pending_ops
 from ..operators import scoring as scoring_ops
 from ..operators import search as search_ops
 from ..operators import sentiment_reports as reports
+from ..operators import sketches
 from ..session import prepare
 from ..sources.tables import read_table
 
@@ -357,3 +358,31 @@ def lexicon_service_agreement(spark: SparkSession, root: str) -> DataFrame:
     return reports.lexicon_service_agreement(load(spark, root, "master_posts"),
                                              load(spark, root, "post_sentiment"),
                                              load(spark, root, "sentiment_lexicon"))
+
+
+# --- approximate and sampled ------------------------------------------------------------
+
+def approx_daily_distinct_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct posts per ingest date and in total."""
+    return sketches.approx_daily_distinct_posts(load(spark, root, "raw_posts"))
+
+
+def approx_distinct_users_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per topic and ingest month, from mergeable sketches."""
+    return sketches.approx_distinct_users_per_topic(load(spark, root, "raw_posts"))
+
+
+def approx_score_quantiles_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate score percentiles per topic."""
+    return sketches.approx_score_quantiles_per_topic(load(spark, root, "post_sentiment"),
+                                                     load(spark, root, "master_posts"))
+
+
+def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags carried by at least one percent of tagged posts."""
+    return sketches.approx_top_hashtags(load(spark, root, "raw_posts"))
+
+
+def sample_posts_per_topic(spark: SparkSession, root: str, n: int = 50, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of fifty posts per topic for manual review."""
+    return sketches.sample_posts_per_topic(load(spark, root, "master_posts"), n, seed)
