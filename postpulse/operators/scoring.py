@@ -13,7 +13,7 @@ per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -94,14 +94,14 @@ def scorer_column(make_scorer: Callable[[], Scorer], text: Column, language: Col
     metered scorer can be called more often than there are rows; the result
     is marked non-deterministic and should be written before it is reused.
     """
-    def batches(it):
+    def batches(it: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         score = make_scorer()
         for texts, langs in it:
             out = [score(t, lang) for t, lang in zip(texts, langs)]
             yield pd.DataFrame(out, columns=["sentiment_score", "sentiment_magnitude"],
                                dtype="float64")
 
-    udf = F.pandas_udf(batches, SCORE_STRUCT, "iter").asNondeterministic()
+    udf = F.pandas_udf(batches, SCORE_STRUCT).asNondeterministic()
     return udf(text, language)
 
 

@@ -386,3 +386,22 @@ def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def sample_posts_per_topic(spark: SparkSession, root: str, n: int = 50, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of fifty posts per topic for manual review."""
     return sketches.sample_posts_per_topic(load(spark, root, "master_posts"), n, seed)
+
+
+# --- runs that work through the queue ----------------------------------------------------
+
+def drain_scoring_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Every score added by daily budgeted rounds until the queue is empty."""
+    from .runs import drain_scoring_queue as drain
+    return drain(spark, root, RUN_DATE)
+
+
+def score_with_custom_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """The queue scored on the executors by a scoring function of the user's own
+    (here a small word-polarity example)."""
+    scorer = scoring_ops.word_polarity_scorer(
+        positive=["love", "great", "good", "best", "fun", "awesome", "nice", "epic"],
+        negative=["hate", "bad", "worst", "awful", "boring", "broken", "trash", "lag"])
+    queue = pending_ops.pending_queue(load(spark, root, "master_posts"),
+                                      load(spark, root, "post_sentiment"), ordered=False)
+    return scoring_ops.score_with(queue, scorer)
