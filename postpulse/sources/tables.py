@@ -45,17 +45,34 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """True when the table folder holds ``column=value`` subfolders."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
+               for st in fs.listStatus(p))
+
+
 def append_table(df: DataFrame, path: str, schema=None,
                  partition_by: str | None = None) -> None:
-    """Append rows to a table folder, matching columns by name."""
+    """Append rows to a table folder, matching columns by name.
+
+    A new table is partitioned by ``partition_by``; an existing table keeps
+    the layout it has, so that readers always see one consistent layout."""
     if schema is not None:
         df = conform(df, schema)
     writer = df.write.mode("append")
-    if partition_by:
+    if partition_by and (not path_exists(spark_of(df), path)
+                         or is_partitioned_by(spark_of(df), path, partition_by)):
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def overwrite_folder(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
