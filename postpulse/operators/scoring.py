@@ -38,12 +38,13 @@ def lexicon_scores(posts: DataFrame, lexicon: DataFrame, key_cols: list[str],
     """(key_cols..., sentiment_score, sentiment_magnitude, matched_terms).
 
     ``key_cols`` must identify the rows of ``posts`` and include nothing
-    wider than needed; ``lang_col`` must be one of them.  Every occurrence of
-    a token equal to a term of the row's language counts.
+    wider than needed.  Every occurrence of a token equal to a term of the
+    row's language counts.
     """
     lex = bounded_broadcast(prepare_lexicon(lexicon).select(
         F.col("language").alias("_lex_language"), F.col("term").alias("_token"), "weight"))
-    tokens = posts.select(*key_cols, F.explode_outer(word_tokens(text_col)).alias("_token"))
+    carry = [] if lang_col in key_cols else [lang_col]
+    tokens = posts.select(*key_cols, *carry, F.explode_outer(word_tokens(text_col)).alias("_token"))
     joined = tokens.join(
         lex, (tokens[lang_col] == lex["_lex_language"]) & (tokens["_token"] == lex["_token"]),
         "left")

@@ -52,10 +52,11 @@ def search_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every (archived post, catalog search) pair the post satisfies."""
     from pyspark.sql import functions as F
     archive = load(spark, root, "post_archive")
-    searches = search_ops.catalog_searches(load(spark, root, "search_catalog"))
+    searches = search_ops.catalog_searches(load(spark, root, "search_catalog")).select(
+        F.col("name").alias("character"), "query")
     rows = ingest_ops.archive_query_matches(archive.select("id", "created_at", "tweet"), searches)
     pairs = rows.join(search_ops.bounded_broadcast(searches), "query")
-    return (pairs.groupBy("id", F.col("name").alias("character"), F.col("query").alias("search_query"))
+    return (pairs.groupBy("id", "character", F.col("query").alias("search_query"))
             .agg(F.min("created_at").alias("created_at"))
             .select("id", "character", "search_query",
                     F.timestamp_millis("created_at").alias("created_at")))
@@ -405,3 +406,59 @@ def score_with_custom_scorer(spark: SparkSession, root: str) -> DataFrame:
     queue = pending_ops.pending_queue(load(spark, root, "master_posts"),
                                       load(spark, root, "post_sentiment"), ordered=False)
     return scoring_ops.score_with(queue, scorer)
+
+
+# --- streams, run until caught up with the tables -----------------------------------------
+
+def _stream_job(spark: SparkSession, root: str, flow, purpose: str) -> DataFrame:
+    from ..session import fresh_work_dir
+    prepare(spark)
+    return flow(spark, root, fresh_work_dir(spark, purpose))
+
+
+def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Archive posts streamed through the catalog searches into raw rows."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.ingest_stream, "stream-ingest")
+
+
+def stream_masterize_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows streamed into master as they arrive."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.masterize_stream, "stream-masterize")
+
+
+def stream_distinct_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw deduplicated on the fly, with the copies of each distinct row."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.distinct_raw_stream, "stream-distinct")
+
+
+def stream_topic_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live hourly collection counts per topic, late rows included."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.topic_hourly_counts_stream, "stream-hourly")
+
+
+def stream_topic_sentiment_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Each topic's non-zero averages kept current as scores stream in."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.topic_sentiment_averages_stream, "stream-averages")
+
+
+def stream_score_new_master_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Each newly mastered post scored once with the lexicon."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.score_new_master_stream, "stream-score")
+
+
+def stream_post_engagement_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Highest counters per archived post as captures stream in."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.engagement_upsert_stream, "stream-engagement")
+
+
+def stream_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Requests validated as they arrive, routed to requests or quarantine."""
+    from ..streaming import flows
+    return _stream_job(spark, root, flows.request_validation_stream, "stream-requests")
