@@ -462,3 +462,21 @@ def stream_request_validation(spark: SparkSession, root: str) -> DataFrame:
     """Requests validated as they arrive, routed to requests or quarantine."""
     from ..streaming import flows
     return _stream_job(spark, root, flows.request_validation_stream, "stream-requests")
+
+
+# --- reply graph --------------------------------------------------------------------
+
+def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of accounts connected by replies, labelled by their smallest id."""
+    from ..operators import graph
+    from ..session import checkpoint_root
+    checkpoint_root(spark)
+    return graph.connected_components(load(spark, root, "post_archive"))
+
+
+def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked by PageRank in the weighted reply graph."""
+    from ..operators import graph
+    from ..session import checkpoint_root
+    checkpoint_root(spark)
+    return graph.pagerank(load(spark, root, "post_archive"))
