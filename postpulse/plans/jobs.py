@@ -480,3 +480,22 @@ def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
     from ..session import checkpoint_root
     checkpoint_root(spark)
     return graph.pagerank(load(spark, root, "post_archive"))
+
+
+# --- learned models --------------------------------------------------------------------
+
+def learn_language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Languages predicted for posts marked undetermined, by a model trained
+    on posts with a known language."""
+    from ..operators import learn
+    master = load(spark, root, "master_posts")
+    model, _ = learn.train_language_id(master)
+    return learn.identify_languages(master, model)
+
+
+def learn_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Scores predicted for posts never scored, by a model trained on stored scores."""
+    from ..operators import learn
+    master, sentiment = load(spark, root, "master_posts"), load(spark, root, "post_sentiment")
+    model, _ = learn.train_sentiment(master, sentiment)
+    return learn.predict_unscored(master, sentiment, model)
