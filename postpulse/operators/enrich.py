@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from .common import BROADCAST_ROW_LIMIT
 
 
 def sentiment_pairs(sentiment: DataFrame, master: DataFrame) -> DataFrame:
@@ -49,11 +50,25 @@ def topic_averages(sentiment: DataFrame, master: DataFrame) -> DataFrame:
     return group_averages(sentiment_pairs(sentiment, master), "scrap_search_character", "char")
 
 
+def _bounded_groups(averages: DataFrame, master: DataFrame, key: str,
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast per-group averages when the groups are provably few.
+
+    The averages have at most one row per distinct ``key`` of master (plus
+    NULL), which a one-column scan of master bounds cheaply; beyond the
+    limit the join stays a shuffle join."""
+    if master.select(key).distinct().limit(max_rows).count() < max_rows:
+        return F.broadcast(averages)
+    return averages
+
+
 def enrich(sentiment: DataFrame, master: DataFrame) -> DataFrame:
     """The 18-column enriched view: sentiment, post, language and topic averages."""
     pairs = sentiment_pairs(sentiment, master)
-    lang = group_averages(pairs, "tweet_language", "lang").drop("pairs")
-    char = group_averages(pairs, "scrap_search_character", "char").drop("pairs")
+    lang = _bounded_groups(group_averages(pairs, "tweet_language", "lang").drop("pairs"),
+                           master, "tweet_language")
+    char = _bounded_groups(group_averages(pairs, "scrap_search_character", "char").drop("pairs"),
+                           master, "scrap_search_character")
     out = (pairs.join(lang, "tweet_language", "left")
            .join(char, "scrap_search_character", "left"))
     return out.select(schemas.ENRICHED_COLUMNS)

@@ -34,21 +34,26 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_scores(posts: DataFrame, lexicon: DataFrame, key_cols: list[str],
-                   text_col: str = "tweet_text", lang_col: str = "tweet_language") -> DataFrame:
-    """(key_cols..., sentiment_score, sentiment_magnitude, matched_terms).
-
-    ``key_cols`` must identify the rows of ``posts`` and include nothing
-    wider than needed.  Every occurrence of a token equal to a term of the
-    row's language counts.
+                   text_col: str = "tweet_text", lang_col: str = "tweet_language",
+                   carry: list[str] = ()) -> DataFrame:
+    """(key_cols..., carry..., sentiment_score, sentiment_magnitude, matched_terms).
+
+    ``key_cols`` must identify the rows of ``posts``; ``carry`` columns are
+    passed through.  Every occurrence of a token equal to a term of the row's
+    language counts.  When ``posts`` is already partitioned by ``key_cols``
+    (for instance by the aggregate that made it distinct), the fold back
+    needs no shuffle at all.
     """
     lex = bounded_broadcast(prepare_lexicon(lexicon).select(
         F.col("language").alias("_lex_language"), F.col("term").alias("_token"), "weight"))
-    carry = [] if lang_col in key_cols else [lang_col]
-    tokens = posts.select(*key_cols, *carry, F.explode_outer(word_tokens(text_col)).alias("_token"))
+    passed = [c for c in dict.fromkeys([lang_col, *carry]) if c not in key_cols]
+    tokens = posts.select(*key_cols, *passed, F.explode_outer(word_tokens(text_col)).alias("_token"))
     joined = tokens.join(
         lex, (tokens[lang_col] == lex["_lex_language"]) & (tokens["_token"] == lex["_token"]),
         "left")
+    kept = [c for c in passed if c in carry]
     return joined.groupBy(*[tokens[c] for c in key_cols]).agg(
+        *[F.first(tokens[c]).alias(c) for c in kept],
         F.coalesce(F.avg("weight"), F.lit(0.0)).alias("sentiment_score"),
         F.coalesce(F.avg(F.abs("weight")), F.lit(0.0)).alias("sentiment_magnitude"),
         F.count("weight").alias("matched_terms"),
@@ -57,10 +62,11 @@ def lexicon_scores(posts: DataFrame, lexicon: DataFrame, key_cols: list[str],
 
 def score_rows(rows: DataFrame, lexicon: DataFrame, key_cols: list[str],
                text_col: str = "tweet_text", lang_col: str = "tweet_language") -> DataFrame:
-    """``rows`` with the lexicon score columns added; ``key_cols`` identify rows."""
-    needed = list(dict.fromkeys([*key_cols, text_col, lang_col]))
-    scores = lexicon_scores(rows.select(*needed), lexicon, key_cols, text_col, lang_col)
-    return attach(rows, scores, key_cols)
+    """``rows`` with the lexicon score columns added; ``key_cols`` identify
+    rows, and the other columns are carried through the fold."""
+    carry = [c for c in rows.columns if c not in key_cols]
+    scored = lexicon_scores(rows, lexicon, key_cols, text_col, lang_col, carry=carry)
+    return scored.select(*rows.columns, "sentiment_score", "sentiment_magnitude", "matched_terms")
 
 
 def attach(rows: DataFrame, scores: DataFrame, key_cols: list[str], how: str = "left") -> DataFrame:

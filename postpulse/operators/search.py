@@ -108,8 +108,10 @@ def match_queries(posts: DataFrame, key_cols: list[str], text_col: str,
     """
     tokens = posts.select(*key_cols, F.explode(F.array_distinct(word_tokens(text_col))).alias("word"))
     hits = tokens.join(bounded_broadcast(words), "word")
+    # The set of clauses hit is bounded by the clauses of one query, and a
+    # set aggregate is partial before its shuffle, unlike a distinct count.
     per_query = hits.groupBy(*key_cols, "query", "n_clauses").agg(
-        F.count_distinct("clause_no").alias("_hit_clauses"))
+        F.size(F.collect_set("clause_no")).alias("_hit_clauses"))
     return per_query.where(F.col("_hit_clauses") == F.col("n_clauses")).select(*key_cols, "query")
 
 

@@ -16,7 +16,7 @@ from ..functions.text import code_points, tags_of, word_tokens, trim_white_space
 from .common import bounded_broadcast, text_key
 from .enrich import matched_pairs, sentiment_pairs
 from .pending import QUEUE_LANGUAGES, MAX_TEXT_LENGTH, POSTS_PER_GROUP, rank_by_length, unscored_rows
-from .scoring import attach, lexicon_scores
+from .scoring import lexicon_scores
 
 
 def _nonzero_avg(c: str) -> Column:
@@ -331,8 +331,7 @@ def lexicon_service_agreement(master: DataFrame, sentiment: DataFrame, lexicon:
     """Per language, how often the lexicon agrees in sign with stored scores."""
     posts = _labelled_posts(master, sentiment, languages)
     keys = ["tweet_id", "tweet_language", "_h1", "_h2"]
-    scores = lexicon_scores(posts, lexicon, keys)
-    joined = attach(posts, scores, keys, "inner")
+    joined = lexicon_scores(posts, lexicon, keys, carry=["label"])
     agree = F.signum("sentiment_score") == F.signum("label")
     g = joined.groupBy("tweet_language").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(agree).alias("agree"),

@@ -117,10 +117,10 @@ def lexicon_score_all_posts(spark: SparkSession, root: str) -> DataFrame:
              .select("tweet_id", "tweet_language", "tweet_text", h1.alias("_h1"), h2.alias("_h2")))
     keys = ["tweet_id", "tweet_language", "_h1", "_h2"]
     distinct_posts = posts.groupBy(*keys).agg(F.first("tweet_text").alias("tweet_text"))
-    scores = scoring_ops.lexicon_scores(distinct_posts, load(spark, root, "sentiment_lexicon"), keys)
-    return scoring_ops.attach(distinct_posts, scores, keys, "inner").select(
-        "tweet_id", "tweet_text", "tweet_language",
-        "sentiment_score", "sentiment_magnitude", "matched_terms")
+    scores = scoring_ops.lexicon_scores(distinct_posts, load(spark, root, "sentiment_lexicon"), keys,
+                                        carry=["tweet_text"])
+    return scores.select("tweet_id", "tweet_text", "tweet_language",
+                         "sentiment_score", "sentiment_magnitude", "matched_terms")
 
 
 def sentiment_enriched(spark: SparkSession, root: str) -> DataFrame:
