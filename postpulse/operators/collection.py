@@ -64,10 +64,16 @@ def raw_problems(raw: DataFrame) -> DataFrame:
 def raw_duplicate_profile(raw: DataFrame) -> DataFrame:
     """Repetition per topic and ingest date: rows, distinct rows, distinct ids,
     ids whose counters change within the group, rows without id."""
-    distinct_rows = raw.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = distinct_rows.groupBy("character", "_data_ingest_date", "id").agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct(F.struct("nlikes", "nreplies", "nretweets")).alias("_triples"))
+    # One shuffle by (topic, date, id) serves the three finer aggregations:
+    # each groups by a superset of these columns, so none shuffles again.
+    by_post = raw.repartition("character", "_data_ingest_date", "id")
+    distinct_rows = by_post.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_triple = distinct_rows.groupBy("character", "_data_ingest_date", "id",
+                                       "nlikes", "nreplies", "nretweets").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))
+    per_id = per_triple.groupBy("character", "_data_ingest_date", "id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct_rows").alias("_distinct_rows"),
+        F.count(F.lit(1)).alias("_triples"))
     return per_id.groupBy("character", "_data_ingest_date").agg(
         F.sum("_rows").cast("long").alias("rows"),
         F.sum("_distinct_rows").cast("long").alias("distinct_rows"),
@@ -310,7 +316,11 @@ def collection_gaps(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 # --- requests ------------------------------------------------------------------------
 
 def request_cap_saturation(matches: DataFrame, valid_requests: DataFrame, cap: int) -> DataFrame:
-    """Matches per valid request, and whether the cap cut any off."""
+    """Matches per valid request, and whether the cap cut any off.
+
+    The matches feed two aggregations; they are checkpointed once to the
+    shared folder so that matching runs a single time."""
+    matches = matches.select("request_id", "id", "created_at", "nlikes", "nreplies", "nretweets").checkpoint()
     counts = matches.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("matched"), F.count_distinct("id").alias("matched_ids"))
     oldest = keep_newest(matches, "request_id", cap).groupBy("request_id").agg(
