@@ -26,7 +26,3 @@ def text_key(text) -> list:
     so that long texts are not shuffled just to regroup rows."""
     c = F.col(text) if isinstance(text, str) else text
     return [F.xxhash64(c), F.hash(c).cast("long") * F.lit(4294967296) + F.length(c)]
-
-
-def null_safe_distinct_count(cols) -> F.Column:
-    return F.count_distinct(*cols)

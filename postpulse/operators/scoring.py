@@ -69,15 +69,6 @@ def score_rows(rows: DataFrame, lexicon: DataFrame, key_cols: list[str],
     return scored.select(*rows.columns, "sentiment_score", "sentiment_magnitude", "matched_terms")
 
 
-def attach(rows: DataFrame, scores: DataFrame, key_cols: list[str], how: str = "left") -> DataFrame:
-    """Join per-row results back to ``rows`` on ``key_cols``, NULL keys equal."""
-    renamed = scores.select(*[F.col(c).alias(f"_key_{c}") for c in key_cols],
-                            *[c for c in scores.columns if c not in key_cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key_cols]
-    joined = rows.join(renamed, cond, how)
-    return joined.drop(*[f"_key_{c}" for c in key_cols])
-
-
 def to_sentiment_rows(scored: DataFrame, run_date) -> DataFrame:
     """The 4 stored sentiment columns, dated ``run_date``."""
     return scored.select("tweet_id", "sentiment_score", "sentiment_magnitude",

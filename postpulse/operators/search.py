@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import (as_date, day_end, day_start, is_real_datetime,
+from ..functions.dates import (day_end, day_start, is_real_datetime,
                                is_real_day, parse_datetime, previous_day_text)
 from ..functions.searchquery import clauses, is_supported
 from ..functions.text import word_tokens
@@ -134,7 +134,3 @@ def keep_newest(matches: DataFrame, group_col: str, limit: int) -> DataFrame:
     w = Window.partitionBy(group_col).orderBy(*newest_first())
     return (matches.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") <= limit).drop("_rank"))
-
-
-def as_run_date(run_date) -> Column:
-    return as_date(run_date)

@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 
+_NESTED = (T.ArrayType, T.StructType, T.MapType)
+
 
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read archive files with the declared 38-field post schema."""
-    reader = spark.read.schema(schemas.ARCHIVE)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.format(fmt).load(path)
+    """Read archive files with the declared 38-field post schema.
+
+    CSV columns are matched to fields by header name; CSV has no nested
+    values, so lists and structs come as JSON text in their cells and are
+    parsed into their declared types."""
+    if fmt != "csv":
+        return spark.read.schema(schemas.ARCHIVE).format(fmt).load(path)
+    df = (spark.read.option("header", "true").option("inferSchema", "false")
+          .option("escape", "\"").option("multiLine", "true").csv(path))
+    present = set(df.columns)
+
+    def field(f: T.StructField):
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        if isinstance(f.dataType, _NESTED):
+            return F.from_json(f.name, f.dataType).alias(f.name)
+        return F.col(f.name).try_cast(f.dataType).alias(f.name)
+
+    return df.select([field(f) for f in schemas.ARCHIVE.fields])

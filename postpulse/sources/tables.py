@@ -34,10 +34,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
     if schema is None:
-        return df
-    return conform(df, schema)
+        return spark.read.parquet(path)
+    return conform(spark.read.schema(schema).parquet(path), schema)
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -99,6 +98,25 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
     return previous
 
 
+LAYER_TABLES = ("raw_posts", "master_posts", "post_sentiment")
+PARTITION_COLUMNS = {"raw_posts": "_data_ingest_date", "master_posts": "_data_master_date",
+                     "post_sentiment": "_data_sentiment_date"}
+
+
+def create_layer_tables(spark: SparkSession, root: str, names=LAYER_TABLES) -> list[str]:
+    """Create the empty typed tables that do not exist yet below ``root``.
+
+    Existing tables are left untouched, so the call is safe to repeat."""
+    created = []
+    for name in names:
+        path = table_path(root, name)
+        if not path_exists(spark, path):
+            empty = spark.createDataFrame([], schemas.TABLE_SCHEMAS[name])
+            empty.write.partitionBy(PARTITION_COLUMNS[name]).parquet(path)
+            created.append(name)
+    return created
+
+
 def count_rows(spark: SparkSession, path: str) -> int:
     if not path_exists(spark, path):
         return 0

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators import enrich, master, pending, scoring, search

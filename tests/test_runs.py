@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse import schemas
 from postpulse.operators import collection, scoring
 from postpulse.plans import jobs, runs
 from postpulse.session import table_path
