@@ -338,3 +338,25 @@ def lexicon_service_agreement(master: DataFrame, sentiment: DataFrame, lexicon:
         F.avg(F.abs(F.col("sentiment_score") - F.col("label"))).alias("mean_abs_diff"))
     return g.select("tweet_language", "posts", "agree", (F.col("agree") / F.col("posts")).alias("agreement"),
                     "mean_abs_diff")
+
+
+def scoring_runs_by_date(sentiment: DataFrame, budget: int) -> DataFrame:
+    """Per sentiment date: rows written, distinct posts, zero scores, and
+    whether the run used its whole budget."""
+    g = sentiment.groupBy("_data_sentiment_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("tweet_id").alias("distinct_ids"),
+        F.count_if(F.col("sentiment_score") == 0.0).alias("zero_scores"))
+    return g.withColumn("budget_full", F.col("rows") >= budget)
+
+
+def topic_engagement_daily(master: DataFrame) -> DataFrame:
+    """Per topic and UTC creation day: distinct posts and the sum of each
+    post's largest counters in that topic."""
+    per_post = (master.where(F.col("tweet_id").isNotNull() & F.col("scrap_search_character").isNotNull())
+                .groupBy("scrap_search_character", "tweet_id")
+                .agg(F.to_date(F.min("tweet_time")).alias("day"), F.max("tweet_likes").alias("_l"),
+                     F.max("tweet_replies").alias("_r"), F.max("tweet_retweets").alias("_t")))
+    return per_post.groupBy("scrap_search_character", "day").agg(
+        F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("likes"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("replies"),
+        F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("retweets"))

@@ -350,6 +350,17 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return reports.hashtag_sentiment(load(spark, root, "post_sentiment"), load(spark, root, "post_archive"))
 
 
+def scoring_runs_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, posts and zero scores written per scoring date, and whether the
+    run used its whole budget."""
+    return reports.scoring_runs_by_date(load(spark, root, "post_sentiment"), pending_ops.SCORING_BUDGET)
+
+
+def topic_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts and summed engagement per topic and creation day."""
+    return reports.topic_engagement_daily(load(spark, root, "master_posts"))
+
+
 def term_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
     """Candidate lexicon terms: mean stored score of posts containing each word."""
     return reports.term_sentiment_stats(load(spark, root, "master_posts"), load(spark, root, "post_sentiment"),

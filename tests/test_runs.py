@@ -196,3 +196,29 @@ def test_publish_views(spark):
     assert spark.sql("SELECT count(*) FROM sentiment_enriched").first()[0] == \
         jobs.sentiment_enriched(spark, data_dir("sf0.001")).count()
     assert "pending_sentiment_queue" in names
+
+
+def test_two_days_of_the_flow_from_empty_tables(spark, scratch):
+    """Collect, master and score twice, starting with empty layer tables."""
+    import datetime as dt
+    from postpulse.sources.tables import create_layer_tables
+    source = data_dir("sf0.001")
+    for t in ("search_catalog", "sentiment_lexicon", "search_requests", "post_archive"):
+        spark.read.parquet(table_path(source, t)).write.parquet(table_path(scratch, t))
+    create_layer_tables(spark, scratch)
+    first = runs.run_day(spark, scratch, dt.date(2026, 7, 1))
+    assert first["ingest"]["rows_loaded"] > 0
+    assert first["masterize"]["rows_added"] > 0
+    assert 0 < first["score"]["rows_loaded"] <= 150
+    second = runs.run_day(spark, scratch, dt.date(2026, 7, 2))
+    # The same requests collect the same posts again; none of them is new to master.
+    assert second["ingest"]["rows_loaded"] == first["ingest"]["rows_loaded"]
+    assert second["masterize"]["rows_added"] == 0
+    sentiment = spark.read.parquet(table_path(scratch, "post_sentiment"))
+    assert sentiment.count() == first["score"]["rows_loaded"] + second["score"]["rows_loaded"]
+    scored_twice = sentiment.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").count().where("count > 1")
+    master = spark.read.parquet(table_path(scratch, "master_posts"))
+    copies = master.groupBy("tweet_id").count().where("count > 1").select("tweet_id")
+    assert scored_twice.join(copies, "tweet_id", "left_anti").count() == 0
+    enriched = jobs.sentiment_enriched(spark, scratch)
+    assert enriched.count() >= sentiment.count()
