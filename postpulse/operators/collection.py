@@ -64,10 +64,9 @@ def raw_problems(raw: DataFrame) -> DataFrame:
 def raw_duplicate_profile(raw: DataFrame) -> DataFrame:
     """Repetition per topic and ingest date: rows, distinct rows, distinct ids,
     ids whose counters change within the group, rows without id."""
-    # One shuffle by (topic, date, id) serves the three finer aggregations:
-    # each groups by a superset of these columns, so none shuffles again.
-    by_post = raw.repartition("character", "_data_ingest_date", "id")
-    distinct_rows = by_post.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Each stage is a partial aggregate, so repeated copies of a row, however
+    # many, collapse on the map side before anything is shuffled.
+    distinct_rows = raw.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_triple = distinct_rows.groupBy("character", "_data_ingest_date", "id",
                                        "nlikes", "nreplies", "nretweets").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"))

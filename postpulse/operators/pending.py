@@ -32,9 +32,10 @@ def unscored_rows(master: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Distinct master rows whose tweet_id equals no sentiment tweet_id.
 
     A NULL id equals nothing and stays; a zero score counts as scored, and
-    scoring one copy of an id removes all its copies."""
+    scoring one copy of an id removes all its copies.  Distinct comes first so
+    that repeated copies collapse before any shuffle by id."""
     scored = sentiment.select("tweet_id")
-    return master.select(schemas.MASTER_COLUMNS).join(scored, "tweet_id", "left_anti").distinct()
+    return master.select(schemas.MASTER_COLUMNS).distinct().join(scored, "tweet_id", "left_anti")
 
 
 def rank_by_length(rows: DataFrame, k: int) -> DataFrame:
