@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,16 +41,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming progress or stage a table before
     swapping it in write below this folder, so that the files outlive any
-    single executor.  The setting must be present; a job never invents a
-    machine-local folder.
+    single executor.  On a cluster the setting must be present and a job
+    never invents a machine-local folder; only a local-mode session without
+    the setting gets a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example on HDFS or an object store) before running this job")
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is what every task can reach.
+        root = tempfile.mkdtemp(prefix="postpulse-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
