@@ -96,6 +96,14 @@ def test_drain_matches_brute_force(spark, folder):
     assert got == sorted(want, key=key)
 
 
+def test_drain_frontier_refreshes_give_the_same_rounds(spark):
+    root = data_dir("sf0.001")
+    key = lambda x: tuple((v is None, str(v)) for v in x)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=key)
+    assert rows(runs.drain_scoring_queue(spark, root, budget=20, frontier_rounds=1)) == \
+        rows(runs.drain_scoring_queue(spark, root, budget=20, frontier_rounds=1000))
+
+
 def test_drain_scores_same_ids_whatever_the_budget(spark):
     root = data_dir("sf0.001")
     a = runs.drain_scoring_queue(spark, root, budget=150)
