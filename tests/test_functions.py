@@ -12,6 +12,9 @@ from postpulse.functions.text import (clean_text, code_points, hashtag_tag, link
                                       list_text_elements, mentions, word_tokens)
 
 
+# Texts, handles, addresses and links below are made up for the test.
+
+
 def one(spark, value, expr, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()["r"]
 

@@ -6,6 +6,7 @@ import datetime as dt
 from postpulse import schemas
 from postpulse.operators import enrich, master, pending, scoring, search
 
+# All ids, texts, topics and scores below are made up for the test.
 D = dt.date(2024, 3, 1)
 
 

@@ -51,7 +51,7 @@ def _tokens(text):
 
 
 def brute_force_drain(master: pd.DataFrame, sentiment: pd.DataFrame, lexicon: pd.DataFrame, budget: int):
-    """Round by round on the driver, straight from the definition."""
+    """Round by round in pandas, straight from the definition."""
     lex = lexicon[lexicon.weight.notna()].copy()
     lex["term"] = lex.term.str.strip().str.lower()
     lex = lex.groupby(["language", "term"]).weight.mean().to_dict()
@@ -230,3 +230,24 @@ def test_two_days_of_the_flow_from_empty_tables(spark, scratch):
     assert scored_twice.join(copies, "tweet_id", "left_anti").count() == 0
     enriched = jobs.sentiment_enriched(spark, scratch)
     assert enriched.count() >= sentiment.count()
+
+
+def test_registered_custom_scorer_job_matches_python(spark):
+    """The registered example scorer, recomputed in plain Python over the queue."""
+    from postpulse.plans import statements
+    from tests.compare import duck
+    root = data_dir("sf0.001")
+    queue = duck(root, statements.statement("pending_sentiment_queue"))
+    pos = {"love", "great", "good", "best", "fun", "awesome", "nice", "epic"}
+    neg = {"hate", "bad", "worst", "awful", "boring", "broken", "trash", "lag"}
+    want = []
+    for i, text, lang, topic, rank in zip(queue.tweet_id, queue.tweet_text, queue.tweet_language,
+                                          queue.scrap_search_character, queue.part_rank):
+        words = _tokens(text)
+        p, n = sum(w in pos for w in words), sum(w in neg for w in words)
+        score = ((p - n) / (p + n), (p + n) / len(words)) if p + n else (0.0, 0.0)
+        want.append((i, topic, int(rank), round(score[0], 9), round(score[1], 9)))
+    got = [(r["tweet_id"], r["scrap_search_character"], r["part_rank"], round(r["sentiment_score"], 9),
+            round(r["sentiment_magnitude"], 9)) for r in jobs.score_with_custom_scorer(spark, root).collect()]
+    key = lambda x: tuple((v is None, str(v)) for v in x)
+    assert sorted(got, key=key) == sorted(want, key=key)

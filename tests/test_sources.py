@@ -12,6 +12,9 @@ from postpulse.sources.tables import append_table, create_layer_tables, read_tab
 from postpulse.session import table_path
 
 
+# Catalog lines and post records below are made up for the test.
+
+
 def test_catalog_csv_keeps_line_order_and_ignores_extra_fields(spark, scratch):
     path = os.path.join(scratch, "searches.csv")
     with open(path, "w", encoding="utf-8") as f:
