@@ -25,6 +25,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Target bytes per task for scans and shuffles on large inputs.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int,
+                   partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for the data, for sessions on a cluster.
+
+    Scan splits and post-shuffle partitions aim at ``partition_bytes`` each,
+    and the starting shuffle width is at least three waves of the cluster's
+    cores; adaptive execution then coalesces small partitions and splits
+    skewed ones (five times the median and over a partition size)."""
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "postpulse",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session configured for the jobs, with the UI off."""

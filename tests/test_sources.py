@@ -62,3 +62,11 @@ def test_append_by_name_and_swap(spark, scratch):
     previous = swap_in(spark, staged, target)
     assert spark.read.parquet(previous).count() == 1
     assert spark.read.parquet(target).count() == 0
+
+
+def test_scale_settings_size_partitions_for_the_data():
+    from postpulse.session import scale_settings
+    small = scale_settings(10 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    big = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
