@@ -10,17 +10,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import collection
 from ..operators import enrich as enrich_ops
+from ..operators import graph
 from ..operators import ingest as ingest_ops
+from ..operators import learn
 from ..operators import master as master_ops
 from ..operators import pending as pending_ops
 from ..operators import scoring as scoring_ops
 from ..operators import search as search_ops
 from ..operators import sentiment_reports as reports
 from ..operators import sketches
-from ..session import prepare
+from ..operators.common import text_key
+from ..session import checkpoint_root, fresh_work_dir, prepare
+from ..streaming import flows
 from ..sources.tables import read_table
 
 RUN_DATE = dt.date(2026, 7, 1)
@@ -50,7 +55,6 @@ def validate_search_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def search_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every (archived post, catalog search) pair the post satisfies."""
-    from pyspark.sql import functions as F
     archive = load(spark, root, "post_archive")
     searches = search_ops.catalog_searches(load(spark, root, "search_catalog")).select(
         F.col("name").alias("character"), "query")
@@ -108,8 +112,6 @@ def score_pending_lexicon(spark: SparkSession, root: str, run_date=RUN_DATE,
 
 def lexicon_score_all_posts(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon scores of every distinct master post in the queue languages."""
-    from pyspark.sql import functions as F
-    from ..operators.common import text_key
     master = load(spark, root, "master_posts")
     h1, h2 = text_key("tweet_text")
     posts = (master.where(F.col("tweet_language").isin(list(pending_ops.QUEUE_LANGUAGES))
@@ -241,7 +243,6 @@ def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def request_cap_saturation(spark: SparkSession, root: str) -> DataFrame:
     """Archive matches per valid request and whether the cap cut any off."""
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     requests = load(spark, root, "search_requests")
     matches = ingest_ops.request_matches(requests, load(spark, root, "post_archive"))
@@ -406,7 +407,7 @@ def sample_posts_per_topic(spark: SparkSession, root: str, n: int = 50, seed: in
 
 def drain_scoring_queue(spark: SparkSession, root: str) -> DataFrame:
     """Every score added by daily budgeted rounds until the queue is empty."""
-    from .runs import drain_scoring_queue as drain
+    from .runs import drain_scoring_queue as drain  # runs builds on this module
     return drain(spark, root, RUN_DATE)
 
 
@@ -424,56 +425,47 @@ def score_with_custom_scorer(spark: SparkSession, root: str) -> DataFrame:
 # --- streams, run until caught up with the tables -----------------------------------------
 
 def _stream_job(spark: SparkSession, root: str, flow, purpose: str) -> DataFrame:
-    from ..session import fresh_work_dir
     prepare(spark)
     return flow(spark, root, fresh_work_dir(spark, purpose))
 
 
 def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
     """Archive posts streamed through the catalog searches into raw rows."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.ingest_stream, "stream-ingest")
 
 
 def stream_masterize_posts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows streamed into master as they arrive."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.masterize_stream, "stream-masterize")
 
 
 def stream_distinct_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw deduplicated on the fly, with the copies of each distinct row."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.distinct_raw_stream, "stream-distinct")
 
 
 def stream_topic_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live hourly collection counts per topic, late rows included."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.topic_hourly_counts_stream, "stream-hourly")
 
 
 def stream_topic_sentiment_averages(spark: SparkSession, root: str) -> DataFrame:
     """Each topic's non-zero averages kept current as scores stream in."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.topic_sentiment_averages_stream, "stream-averages")
 
 
 def stream_score_new_master_posts(spark: SparkSession, root: str) -> DataFrame:
     """Each newly mastered post scored once with the lexicon."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.score_new_master_stream, "stream-score")
 
 
 def stream_post_engagement_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Highest counters per archived post as captures stream in."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.engagement_upsert_stream, "stream-engagement")
 
 
 def stream_request_validation(spark: SparkSession, root: str) -> DataFrame:
     """Requests validated as they arrive, routed to requests or quarantine."""
-    from ..streaming import flows
     return _stream_job(spark, root, flows.request_validation_stream, "stream-requests")
 
 
@@ -481,16 +473,12 @@ def stream_request_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_graph_components(spark: SparkSession, root: str) -> DataFrame:
     """Communities of accounts connected by replies, labelled by their smallest id."""
-    from ..operators import graph
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     return graph.connected_components(load(spark, root, "post_archive"))
 
 
 def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Accounts ranked by PageRank in the weighted reply graph."""
-    from ..operators import graph
-    from ..session import checkpoint_root
     checkpoint_root(spark)
     return graph.pagerank(load(spark, root, "post_archive"))
 
@@ -500,7 +488,6 @@ def reply_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
 def learn_language_id(spark: SparkSession, root: str) -> DataFrame:
     """Languages predicted for posts marked undetermined, by a model trained
     on posts with a known language."""
-    from ..operators import learn
     master = load(spark, root, "master_posts")
     model, _ = learn.train_language_id(master)
     return learn.identify_languages(master, model)
@@ -508,7 +495,6 @@ def learn_language_id(spark: SparkSession, root: str) -> DataFrame:
 
 def learn_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     """Scores predicted for posts never scored, by a model trained on stored scores."""
-    from ..operators import learn
     master, sentiment = load(spark, root, "master_posts"), load(spark, root, "post_sentiment")
     model, _ = learn.train_sentiment(master, sentiment)
     return learn.predict_unscored(master, sentiment, model)
