@@ -2,7 +2,7 @@
 -- of its post's language and topic, joined back by equality.
 WITH pairs AS (
     SELECT s.tweet_id, s.sentiment_score, s.sentiment_magnitude, s._data_sentiment_date,
-           m.tweet_time, m.tweet_text, m.tweet_language, m.tweet_likes, m.tweet_replies,
+           timezone('UTC', m.tweet_time) AS tweet_time, m.tweet_text, m.tweet_language, m.tweet_likes, m.tweet_replies,
            m.tweet_retweets, m.scrap_search_query, m.scrap_search_character,
            m._data_ingest_date, m._data_master_date
     FROM post_sentiment s LEFT JOIN master_posts m ON s.tweet_id = m.tweet_id

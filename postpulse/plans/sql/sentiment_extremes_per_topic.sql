@@ -1,6 +1,6 @@
 -- Five most positive and negative candidates per topic.
 WITH pairs AS (
-    SELECT s.*, m.tweet_time, m.tweet_text, m.tweet_language, m.scrap_search_character
+    SELECT s.*, timezone('UTC', m.tweet_time) AS tweet_time, m.tweet_text, m.tweet_language, m.scrap_search_character
     FROM post_sentiment s INNER JOIN master_posts m ON s.tweet_id = m.tweet_id
 ), c AS (
     SELECT DISTINCT scrap_search_character, tweet_id, tweet_text, sentiment_score FROM pairs

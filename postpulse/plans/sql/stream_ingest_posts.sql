@@ -23,5 +23,5 @@ SELECT CAST(id AS VARCHAR) AS id, conversation_id, CAST(created_at AS VARCHAR) |
        CAST(retweet AS VARCHAR) AS retweet, CAST(nlikes AS VARCHAR) AS nlikes,
        CAST(nreplies AS VARCHAR) AS nreplies, CAST(nretweets AS VARCHAR) AS nretweets, quote_url, query AS search, near, geo, source, user_rt_id, user_rt, retweet_id, CAST(to_json(reply_to) AS VARCHAR) AS reply_to,
        retweet_date, translate, trans_src, trans_dest,
-       name_ AS character, current_date AS _data_ingest_date
+       name_ AS character, CAST(timezone('UTC', now()) AS DATE) AS _data_ingest_date
 FROM matched

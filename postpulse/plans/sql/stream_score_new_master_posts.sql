@@ -17,5 +17,5 @@ lexicon AS (
     FROM tok k JOIN lexicon l ON l.language = k.tweet_language AND l.term = k.token GROUP BY 1
 )
 SELECT p.tweet_id, coalesce(h.s, 0.0) AS sentiment_score, coalesce(h.m, 0.0) AS sentiment_magnitude,
-       current_date AS _data_sentiment_date
+       CAST(timezone('UTC', now()) AS DATE) AS _data_sentiment_date
 FROM posts p LEFT JOIN hits h ON p.tweet_id = h.tweet_id

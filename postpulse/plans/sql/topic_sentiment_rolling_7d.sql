@@ -1,6 +1,6 @@
 -- Trailing seven-day non-zero averages for every day of each topic's span.
 WITH pairs AS (
-    SELECT s.*, m.tweet_time, m.tweet_text, m.tweet_language, m.scrap_search_character
+    SELECT s.*, timezone('UTC', m.tweet_time) AS tweet_time, m.tweet_text, m.tweet_language, m.scrap_search_character
     FROM post_sentiment s INNER JOIN master_posts m ON s.tweet_id = m.tweet_id
 ), p AS (
     SELECT scrap_search_character, CAST(tweet_time AS DATE) AS day, sentiment_score, sentiment_magnitude
