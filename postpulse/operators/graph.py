@@ -85,15 +85,18 @@ def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
     if n == 0:
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"), "in_weight")
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (ranks.select("node", "dangling", F.col("rank").alias("_old")).join(flow, "node", "left")
                .select("node", "dangling", "_old",
                        (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # One pass gives the change and the next round's dangling mass.
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")).first()
+        delta, dangling_mass = stats["delta"], stats["dangling"] or 0.0
         ranks = new.drop("_old")
         if delta < tol:
             break
