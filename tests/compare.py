@@ -57,11 +57,6 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df) -> list[tuple]:
-    return rows_of(pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
-                   if df.columns else pd.DataFrame())
-
-
 def assert_same(spark_df, expected: pd.DataFrame, tol: float = 1e-9) -> None:
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     got = sorted(got, key=lambda r: tuple((x is None, str(x)) for x in r))
