@@ -47,13 +47,18 @@ def _distinct_posts(master: DataFrame) -> DataFrame:
             .agg(F.first("tweet_text").alias("tweet_text")).drop("_h1", "_h2"))
 
 
+def training_rows_for_language(master: DataFrame, languages=KNOWN_LANGUAGES) -> DataFrame:
+    """Distinct posts with a known language and non-empty text."""
+    return _distinct_posts(master.where(F.col("tweet_language").isin(list(languages))
+                                        & (F.length("tweet_text") > 0)))
+
+
 def train_language_id(master: DataFrame, languages=KNOWN_LANGUAGES) -> tuple[PipelineModel, DataFrame]:
     """Fit a multinomial naive Bayes language identifier.
 
     Returns the model fitted on the training ids and the held-out rows with
     their predictions, for the accuracy report."""
-    posts = _distinct_posts(master.where(F.col("tweet_language").isin(list(languages))
-                                         & (F.length("tweet_text") > 0)))
+    posts = training_rows_for_language(master, languages)
     data = posts.withColumn("features_raw", text_features()).withColumn("_held", held_out())
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="tweet_language", outputCol="label"),
@@ -74,11 +79,14 @@ def language_accuracy(held: DataFrame, model: PipelineModel) -> DataFrame:
     return g.withColumn("accuracy", F.col("correct") / F.col("posts"))
 
 
-def identify_languages(master: DataFrame, model: PipelineModel) -> DataFrame:
+def identify_languages(master: DataFrame, model: PipelineModel | None) -> DataFrame:
     """(tweet_id, tweet_text, predicted_language, confidence) for posts
     marked undetermined ('und') with non-empty text."""
     und = (master.where((F.col("tweet_language") == "und") & (F.length("tweet_text") > 0))
            .select("tweet_id", "tweet_text").distinct())
+    if model is None:
+        return und.select("tweet_id", "tweet_text", F.lit(None).cast("string").alias("predicted_language"),
+                          F.lit(None).cast("double").alias("confidence")).limit(0)
     scored = model.transform(und.withColumn("features_raw", text_features()))
     labels = model.stages[0].labels
     named = IndexToString(inputCol="prediction", outputCol="predicted_language", labels=labels).transform(scored)
@@ -95,6 +103,11 @@ def sentiment_training_rows(master: DataFrame, sentiment: DataFrame) -> DataFram
     return posts.join(labels, "tweet_id")
 
 
+def labelled_rows(master: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Scored ids whose mean score has a sign, with their text."""
+    return sentiment_training_rows(master, sentiment).where(F.col("mean_score") != 0)
+
+
 def one_post_per_id(master: DataFrame) -> DataFrame:
     first = (master.where(F.col("tweet_id").isNotNull() & F.col("tweet_text").isNotNull())
              .groupBy("tweet_id").agg(F.min(F.struct("tweet_text", "tweet_language")).alias("_p")))
@@ -108,7 +121,7 @@ def train_sentiment(master: DataFrame, sentiment: DataFrame) -> tuple[PipelineMo
     word pairs or language-tagged words on the stored scores.
 
     Returns the model and the held-out labelled rows with predictions."""
-    rows = (sentiment_training_rows(master, sentiment).where(F.col("mean_score") != 0)
+    rows = (labelled_rows(master, sentiment)
             .withColumn("label", (F.col("mean_score") > 0).cast("double"))
             .withColumn("features_raw", word_tokens("tweet_text"))
             .withColumn("_held", held_out()))

@@ -29,8 +29,10 @@ def approx_daily_distinct_posts(raw: DataFrame, lg_k: int = HLL_LG_K_FINE) -> Da
         F.hll_sketch_agg(F.col("id"), lg_k).alias("_sketch"), F.count(F.lit(1)).alias("rows"))
     per_date = daily.select("_data_ingest_date",
                             F.hll_sketch_estimate("_sketch").cast("double").alias("approx_posts"), "rows")
-    total = daily.agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("double").alias("approx_posts"),
-                      F.sum("rows").cast("long").alias("rows")).select(
+    total = daily.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("double"),
+                   F.lit(0.0)).alias("approx_posts"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
         F.lit(None).cast("date").alias("_data_ingest_date"), "approx_posts", "rows")
     return per_date.unionByName(total)
 

@@ -489,6 +489,8 @@ def learn_language_id(spark: SparkSession, root: str) -> DataFrame:
     """Languages predicted for posts marked undetermined, by a model trained
     on posts with a known language."""
     master = load(spark, root, "master_posts")
+    if learn.training_rows_for_language(master).limit(1).count() == 0:
+        return learn.identify_languages(master, None)
     model, _ = learn.train_language_id(master)
     return learn.identify_languages(master, model)
 
@@ -496,5 +498,7 @@ def learn_language_id(spark: SparkSession, root: str) -> DataFrame:
 def learn_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     """Scores predicted for posts never scored, by a model trained on stored scores."""
     master, sentiment = load(spark, root, "master_posts"), load(spark, root, "post_sentiment")
+    if learn.labelled_rows(master, sentiment).limit(1).count() == 0:
+        return spark.createDataFrame([], "tweet_id string, predicted_score double, predicted_label string")
     model, _ = learn.train_sentiment(master, sentiment)
     return learn.predict_unscored(master, sentiment, model)
