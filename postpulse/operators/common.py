@@ -5,18 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast explicitly.
+# Largest number of rows and bytes a side may have to be broadcast explicitly.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _row_bytes(df: DataFrame):
+    """Approximate size of a row: the bytes of its texts, 8 for any other value."""
+    total = F.lit(0)
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            total += F.coalesce(F.octet_length(column), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            total += F.coalesce(F.length(column.cast("string")), F.lit(0))
+        else:
+            total += 8
+    return total
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a small dimension side for broadcast after checking its size.
 
-    The check counts at most ``max_rows + 1`` rows.  A side over the limit is
-    returned unmarked and the join falls back to a shuffle join, where adaptive
-    execution can still split skewed partitions.
+    The check reads at most ``max_rows + 1`` rows and adds up their bytes.  A
+    side over either limit is returned unmarked and the join falls back to a
+    shuffle join, where adaptive execution can still split skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, held = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    if rows <= max_rows and (held or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 
