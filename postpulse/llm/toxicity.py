@@ -9,7 +9,11 @@ worst window.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,19 +57,6 @@ def _inputs(tables: np.ndarray, word: np.ndarray, piece: np.ndarray, pieces: np.
     return out
 
 
-def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All overlapping windows of token numbers, and the text of each.
-
-    Window w of a text starts at word w * STRIDE; the last reaches its end."""
-    length = np.diff(first)
-    number = np.where(length > 0, np.maximum(0, -(-(length - WINDOW) // STRIDE)) + 1, 0)
-    text = np.repeat(np.arange(len(length)), number)
-    order = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-    windows = (first[text] + order * STRIDE)[:, None] + np.arange(WINDOW)
-    windows[windows >= first[text + 1][:, None]] = -1
-    return windows, text
-
-
 def _document_frequencies(texts: list[str], toxic: np.ndarray, fold: np.ndarray) -> np.ndarray:
     """Texts holding each bucket, by fold, label and kind (word or piece)."""
     counts = np.zeros((2, 2, 2, 2**BITS), dtype=np.float32)
@@ -152,8 +143,8 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 3) -> Model | None:
         own = np.flatnonzero(toxic == label)
         fold[rng.permutation(own)] = np.arange(len(own)) % 2
     counts = _document_frequencies(texts, toxic, fold)
-    number = np.array([[((fold == f) & (toxic == y)).sum() for y in (0, 1)] for f in (0, 1)], dtype=float)
-    halves = [_evidence(counts[1 - f], np.maximum(number[1 - f], 1)) for f in (0, 1)]
+    shown = np.array([[((fold == f) & (toxic == y)).sum() for y in (0, 1)] for f in (0, 1)], dtype=float)
+    halves = [_evidence(counts[1 - f], np.maximum(shown[1 - f], 1)) for f in (0, 1)]
 
     parts, lengths = [], []
     for begin, stop in slices(texts):
@@ -170,19 +161,21 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 3) -> Model | None:
     filled = np.flatnonzero(np.diff(first))
     # At first the worst window is the one with the most evidence in its words.
     simple = np.maximum(tokens[:, :2], 0).sum(axis=1)
-    every, text = _windows(first)
+    length = np.diff(first)
+    number = np.where(length > 0, np.maximum(0, -(-(length - WINDOW) // STRIDE)) + 1, 0)
+    text = np.repeat(np.arange(len(length)), number)
+    begin = first[text] + (np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)) * STRIDE
     sums = np.concatenate([[0], np.cumsum(simple, dtype=float)])
-    held = sums[every.max(axis=1) + 1] - sums[every[:, 0]]
+    held = sums[np.minimum(begin + WINDOW, first[text + 1])] - sums[begin]
     order = np.lexsort((held, text))
     worst = np.zeros(len(texts), dtype=np.int64)
-    worst[text[order]] = every[order, 0]
+    worst[text[order]] = begin[order]
     importance = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum())) * len(texts)
     for epoch in range(EPOCHS):
         if epoch in (EPOCHS // 3, 2 * EPOCHS // 3):
             worst = worst_windows(weights, tokens, first)[1]
         clean = filled[toxic[filled] == 0]
-        length = np.diff(first)[clean]
-        other = first[clean] + (rng.random(len(clean)) * np.maximum(1, length - WINDOW + 1)).astype(np.int64)
+        other = first[clean] + (rng.random(len(clean)) * np.maximum(1, length[clean] - WINDOW + 1)).astype(np.int64)
         begin = np.concatenate([worst[filled], other])
         owner = np.concatenate([filled, clean])
         order = rng.permutation(len(begin))
@@ -193,7 +186,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 3) -> Model | None:
             steps.step(gradients(weights, tokens, windows, toxic[owner[pick]], importance[owner[pick]])[1])
 
     best = worst_windows(weights, tokens, first)[0]
-    return Model(_evidence(counts.sum(axis=0), np.maximum(number.sum(axis=0), 1)), weights,
+    return Model(_evidence(counts.sum(axis=0), np.maximum(shown.sum(axis=0), 1)), weights,
                  _cut(best[filled], toxic[filled]))
 
 
@@ -223,8 +216,14 @@ def train(documents: DataFrame, labels: DataFrame, fit_rows: dict[int, int] | No
              for label, rows in (fit_rows or FIT_ROWS).items()]
     sample = drawn[0].union(drawn[1])
     rows = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
-            .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy()) if len(rows) else None
+            .select("doc_id", "text", "toxic"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        drawn = pd.concat([pd.DataFrame(columns=["doc_id", "text", "toxic"]), *batches]).sort_values(["doc_id", "text"])
+        yield pd.DataFrame({"model": [pickle.dumps(fit(drawn["text"].tolist(), drawn["toxic"].to_numpy()))]})
+    # The bounded sample meets in one task; only the small model comes back.
+    fitted = rows.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else None
 
 
 def _scorer(documents: DataFrame, model: Model | None):
