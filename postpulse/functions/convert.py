@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # An integer counter as text: an optional sign followed by ASCII digits.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
+# A number as decimal text; the casts alone would also take '12d' and '0x1p3'.
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # Epoch milliseconds whose microseconds still fit in a BIGINT.
 _MAX_MILLIS = 9.2e15
 
@@ -20,6 +23,12 @@ def is_integer_text(text) -> Column:
     return _col(text).rlike(INTEGER_TEXT)
 
 
+def decimal_text_to_double(text) -> Column:
+    """DOUBLE of decimal text; NULL for anything else."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+
+
 def integer_text_to_long(text) -> Column:
     """BIGINT of an optional sign and digits; NULL for anything else."""
     t = _col(text)
@@ -32,7 +41,7 @@ def millis_text_to_timestamp(text) -> Column:
     The value is rounded half away from zero; text that is not a finite
     number ('nan', 'None', '') gives NULL.
     """
-    d = _col(text).try_cast("double")
+    d = decimal_text_to_double(text)
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_MAX_MILLIS))
     return F.when(finite, F.timestamp_millis(F.round(d, 0).cast("long")))
 
@@ -43,7 +52,7 @@ def millis_to_timestamp(millis) -> Column:
 
 
 def is_readable_millis(text) -> Column:
-    d = _col(text).try_cast("double")
+    d = decimal_text_to_double(text)
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(_MAX_MILLIS))
 
 

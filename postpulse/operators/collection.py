@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.convert import (INTEGER_TEXT, integer_text_to_long,
+from ..functions.convert import (decimal_text_to_double, INTEGER_TEXT, integer_text_to_long,
                                  millis_text_to_timestamp, millis_to_timestamp)
 from ..functions.text import (MENTION, clean_text, code_points, is_blank, link_host, trim_white_space,
                               list_text_elements, mentions, tags_of)
@@ -37,7 +37,7 @@ def _top_overall(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 # --- raw quality --------------------------------------------------------------------
 
 def _finite_number(text: str) -> Column:
-    d = F.col(text).try_cast("double")
+    d = decimal_text_to_double(text)
     return F.coalesce(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), F.lit(False))
 
 

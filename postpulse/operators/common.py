@@ -38,6 +38,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return df
 
 
+def row_key(columns: list[str]):
+    """128-bit key of a row that tells NULL from every value and one column's
+    value from its neighbour's."""
+    parts = []
+    for name in columns:
+        text = F.col(name).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.md5(F.concat_ws(" ", *parts))
+
+
 def text_key(text) -> list:
     """Two independent 64-bit hashes standing for a text in join and group keys,
     so that long texts are not shuffled just to regroup rows."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.convert import INTEGER_TEXT
+from .components import component_labels
 
 DAMPING = 0.85
 
@@ -25,36 +26,10 @@ def reply_pairs(archive: DataFrame) -> DataFrame:
     return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
 
 
-def undirected_edges(archive: DataFrame) -> DataFrame:
-    """(a, b) with both directions of every reply link, distinct."""
-    p = reply_pairs(archive).select("src", "dst").distinct()
-    return p.union(p.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(archive: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(archive: DataFrame) -> DataFrame:
     """(user_id, component_id, component_size): component_id is the smallest
-    account id in the account's component.
-
-    Each round every account takes the smallest label among itself and its
-    neighbours, then jumps to its label's label; labels only decrease and
-    stay inside the component, so the fixed point is the component minimum.
-    """
-    spark = archive.sparkSession
-    edges = undirected_edges(archive).checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        parents = spread.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        jumped = (spread.join(parents, spread["label"] == parents["_parent"], "left")
-                  .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if not changed:
-            break
+    account id in the account's component, however long its chains are."""
+    labels = component_labels(reply_pairs(archive).select(F.col("src").alias("a"), F.col("dst").alias("b")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")
@@ -100,5 +75,7 @@ def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by {delta} after {max_rounds} rounds")
     return ranks.join(nodes.select("node", "in_weight"), "node").select(
         F.col("node").alias("user_id"), "rank", "in_weight")

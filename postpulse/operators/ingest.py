@@ -3,6 +3,8 @@ the matches as text rows in the raw layout."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +58,13 @@ def archive_query_matches(archive: DataFrame, queries: DataFrame,
     return keyed.join(matched, keys).drop("_h1", "_h2")
 
 
-def request_days(valid: DataFrame, first_day, last_day) -> DataFrame:
-    """Each request once per UTC day its bounds cover, open bounds clamped to
-    the days the archive spans; a request covering no day yields no row."""
-    lo = F.coalesce(F.to_date("since"), F.lit(first_day))
-    hi = F.coalesce(F.to_date("until"), F.lit(last_day))
-    lo, hi = F.greatest(lo, F.lit(first_day)), F.least(hi, F.lit(last_day))
-    days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
-    return valid.select("*", F.explode(days).alias("_day"))
+def request_days(valid: DataFrame, days: list[int]) -> DataFrame:
+    """Each request once per listed day (days since 1970) within its bounds;
+    a request whose bounds hold none of the days yields no row."""
+    held = F.from_json(F.lit(json.dumps(days)), "array<int>")
+    since, until = F.unix_date(F.to_date("since")), F.unix_date(F.to_date("until"))
+    inside = F.filter(held, lambda d: (since.isNull() | (d >= since)) & (until.isNull() | (d <= until)))
+    return valid.select("*", F.explode(inside).alias("_day"))
 
 
 def request_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:
@@ -77,27 +78,16 @@ def request_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:
     valid = (check_requests(requests).where("valid")
              .select("request_id", "character", F.col("search_query").alias("query"),
                      "since", "until"))
-    span = archive.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return (archive.limit(0).withColumn("query", F.lit(None).cast("string"))
-                .join(valid, "query").withColumnRenamed("query", "search_query")
-                .drop("since", "until"))
-    first_day = millis_day(span["lo"])
-    last_day = millis_day(span["hi"])
-    rows = archive_query_matches(archive, valid.select("query"))
+    # Only days on which posts were made, so a stray creation time adds one day.
     t = millis_to_timestamp("created_at")
-    rows = rows.withColumn("_day", F.to_date(t))
-    joined = rows.join(bounded_broadcast(request_days(valid, first_day, last_day)), ["query", "_day"])
+    day = F.unix_date(F.to_date(t))
+    days = sorted(r[0] for r in archive.select(day.alias("_day")).where("_day is not null").distinct().collect())
+    rows = archive_query_matches(archive, valid.select("query")).withColumn("_day", day)
+    joined = rows.join(bounded_broadcast(request_days(valid, days)), ["query", "_day"])
     return (joined.where(within_bounds(t, F.col("since"), F.col("until")))
             .withColumnRenamed("query", "search_query").drop("since", "until", "_day"))
 
 
-def millis_day(millis: int):
-    """UTC calendar day of epoch milliseconds."""
-    import datetime as dt
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)).date()
-
-
 def ingest_posts(requests: DataFrame, archive: DataFrame, run_date,
                  limit: int = POSTS_PER_REQUEST) -> DataFrame:
     """Raw rows for every valid request: its newest ``limit`` matches, as text."""

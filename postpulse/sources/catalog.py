@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# A first field, quoted or not, and the comma behind it.
+SECOND_FIELD = r"""^("([^"]|"")*"|[^,"]*),"""
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, name, query, extra) from catalog CSV files, lines numbered from 1."""
     files = spark.read.text(path, wholetext=True)
@@ -21,6 +25,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         (F.col("pos") + 1).cast("long").alias("line_no"),
         fields["name"].alias("name"),
-        fields["query"].alias("query"),
+        # An empty field reads as NULL, like one that is not there.
+        F.when(fields["query"].isNull() & F.col("line").rlike(SECOND_FIELD), "").otherwise(fields["query"]).alias("query"),
         fields["extra"].alias("extra"),
     )

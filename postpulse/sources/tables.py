@@ -53,17 +53,25 @@ def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
                for st in fs.listStatus(p))
 
 
+def holds_flat_files(spark: SparkSession, path: str) -> bool:
+    """True when a table is one file, or its folder holds data files directly."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(st.isFile() and st.getPath().getName().endswith(".parquet") and st.getLen() and
+               not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
 def append_table(df: DataFrame, path: str, schema=None,
                  partition_by: str | None = None) -> None:
     """Append rows to a table folder, matching columns by name.
 
-    A new table is partitioned by ``partition_by``; an existing table keeps
-    the layout it has, so that readers always see one consistent layout."""
+    A table without rows yet is partitioned by ``partition_by``; any other
+    keeps the layout it has, so that readers always see one consistent layout."""
     if schema is not None:
         df = conform(df, schema)
     writer = df.write.mode("append")
-    if partition_by and (not path_exists(spark_of(df), path)
-                         or is_partitioned_by(spark_of(df), path, partition_by)):
+    if partition_by and not holds_flat_files(spark_of(df), path):
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 

@@ -21,7 +21,7 @@ def test_catalog_csv_keeps_line_order_and_ignores_extra_fields(spark, scratch):
         f.write('alpha,vaelor alpha\nbeta,"vaelor (beta OR bet)"\nalpha,vaelor alfa,legacy\nempty,\n')
     rows = [tuple(r) for r in read_catalog_csv(spark, path).orderBy("line_no").collect()]
     assert rows == [(1, "alpha", "vaelor alpha", None), (2, "beta", "vaelor (beta OR bet)", None),
-                    (3, "alpha", "vaelor alfa", "legacy"), (4, "empty", None, None)]
+                    (3, "alpha", "vaelor alfa", "legacy"), (4, "empty", "", None)]
 
 
 def test_archive_json_lines_and_csv(spark, scratch):
