@@ -142,7 +142,9 @@ def build_index(vectors: DataFrame, most: int, shard_rows: int = SHARD_ROWS) ->
     dealt = vectors.where("vec_id is not null").where(usable("vector")).select(
         "vec_id", "vector", F.size("vector").alias("dims"),
         F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
-    return materialize(dealt.groupBy("dims", "shard").applyInPandas(
+    # A fixed number of partitions: shards are small but slow, so none may be joined.
+    spread = dealt.repartition(max(2, 2 * shards), "dims", "shard")
+    return materialize(spread.groupBy("dims", "shard").applyInPandas(
         build, "dims int, shard int, vectors binary, ids binary, present binary, links array<binary>"), "vector-index")
 
 
