@@ -13,6 +13,10 @@ from .common import bounded_broadcast, text_key
 from .search import check_requests, match_queries, query_words, within_bounds, keep_newest
 
 POSTS_PER_REQUEST = 1000
+# Longest time window, in days, that is matched day by day.
+LISTED_DAYS = 100
+# Stands for every day; no post was created on it.
+ANY_DAY = -2**31
 
 
 def text_fields(archive: DataFrame) -> list[Column]:
@@ -56,48 +60,36 @@ def archive_query_matches(archive: DataFrame, queries: DataFrame,
     return keyed.join(matched, keys).drop("_h1", "_h2")
 
 
-def request_days(valid: DataFrame, first_day, last_day) -> DataFrame:
-    """Each request once per UTC day its bounds cover, open bounds clamped to
-    the days the archive spans; a request covering no day yields no row."""
-    lo = F.coalesce(F.to_date("since"), F.lit(first_day))
-    hi = F.coalesce(F.to_date("until"), F.lit(last_day))
-    lo, hi = F.greatest(lo, F.lit(first_day)), F.least(hi, F.lit(last_day))
-    days = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+def request_days(valid: DataFrame) -> DataFrame:
+    """Each request once per UTC day its bounds cover, as the day's number.
+
+    A request with an open bound, or one of more than LISTED_DAYS days, is
+    listed once under ANY_DAY; one covering no day yields no row."""
+    first, last = F.unix_date(F.to_date("since")), F.unix_date(F.to_date("until"))
+    days = (F.when(F.coalesce(last - first >= LISTED_DAYS, F.lit(True)), F.array(F.lit(ANY_DAY)))
+            .when(first <= last, F.sequence(first, last)))
     return valid.select("*", F.explode(days).alias("_day"))
 
 
 def request_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """Archive rows matched by each valid request within its time bounds.
 
-    Matches join requests on (query, creation day), each request listed once
-    per day it covers, so a post meets only the requests whose window holds
-    its day, however many requests share the query; the exact bounds are
-    checked after the join.  Returns the archive columns plus request_id,
-    character, search_query."""
+    Matches join requests on the query and the creation day, so a post meets
+    only the requests whose window holds its day, however many requests share
+    the query; every match also meets the requests listed under ANY_DAY.  The
+    exact bounds are checked after the join.  Returns the archive columns plus
+    request_id, character, search_query."""
     valid = (check_requests(requests).where("valid")
              .select("request_id", "character", F.col("search_query").alias("query"),
                      "since", "until"))
-    span = archive.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return (archive.limit(0).withColumn("query", F.lit(None).cast("string"))
-                .join(valid, "query").withColumnRenamed("query", "search_query")
-                .drop("since", "until"))
-    first_day = millis_day(span["lo"])
-    last_day = millis_day(span["hi"])
-    rows = archive_query_matches(archive, valid.select("query"))
     t = millis_to_timestamp("created_at")
-    rows = rows.withColumn("_day", F.to_date(t))
-    joined = rows.join(bounded_broadcast(request_days(valid, first_day, last_day)), ["query", "_day"])
+    rows = archive_query_matches(archive, valid.select("query")).withColumn(
+        "_day", F.explode(F.array(F.unix_date(F.to_date(t)), F.lit(ANY_DAY))))
+    joined = rows.join(bounded_broadcast(request_days(valid)), ["query", "_day"])
     return (joined.where(within_bounds(t, F.col("since"), F.col("until")))
             .withColumnRenamed("query", "search_query").drop("since", "until", "_day"))
 
 
-def millis_day(millis: int):
-    """UTC calendar day of epoch milliseconds."""
-    import datetime as dt
-    return (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)).date()
-
-
 def ingest_posts(requests: DataFrame, archive: DataFrame, run_date,
                  limit: int = POSTS_PER_REQUEST) -> DataFrame:
     """Raw rows for every valid request: its newest ``limit`` matches, as text."""

@@ -111,6 +111,15 @@ def score_with(rows: DataFrame, make_scorer: Callable[[], Scorer],
                          F.col("_score.sentiment_magnitude").alias("sentiment_magnitude"))
 
 
+def posts_to_rescore(sentiment: DataFrame, master: DataFrame) -> DataFrame:
+    """(tweet_id, tweet_text, tweet_language) of every post that holds a stored
+    score and a text in master; of differing texts the smallest counts."""
+    texts = (master.where(F.col("tweet_text").isNotNull())
+             .join(sentiment.select("tweet_id"), "tweet_id", "left_semi")
+             .groupBy("tweet_id").agg(F.min(F.struct("tweet_text", "tweet_language")).alias("_p")))
+    return texts.select("tweet_id", "_p.tweet_text", "_p.tweet_language")
+
+
 def word_polarity_scorer(positive, negative) -> Callable[[], Scorer]:
     """A small example scorer: (positive - negative) / matched words as the
     score and matched words / all words as the magnitude."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.text import code_points, tags_of, word_tokens, trim_white_space
 from .common import bounded_broadcast, text_key
-from .enrich import matched_pairs, sentiment_pairs
+from .enrich import matched_pairs, nonzero, sentiment_pairs
 from .pending import QUEUE_LANGUAGES, MAX_TEXT_LENGTH, POSTS_PER_GROUP, rank_by_length, unscored_rows
 from .scoring import lexicon_scores
 
@@ -360,3 +360,22 @@ def topic_engagement_daily(master: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("likes"),
         F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("replies"),
         F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("retweets"))
+
+
+def audience_reaction_per_account(archive: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Replies each account received from others, and their mean non-zero sentiment.
+
+    A post counts once for each account it answers, however often it was captured."""
+    answered = archive.where(F.col("id").isNotNull()).select(
+        F.col("id").cast("string").alias("tweet_id"), F.col("user_id").cast("string").alias("_author"),
+        F.explode("reply_to.id").alias("account_id"))
+    replies = (answered.where(F.col("account_id").isNotNull() & ~F.col("account_id").eqNullSafe(F.col("_author")))
+               .select("tweet_id", "account_id").distinct())
+    # One row per scored post, so that a post scored often does not multiply its replies.
+    scores = nonzero(sentiment).groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("_scores"), F.sum("sentiment_score").alias("_score"),
+        F.sum("sentiment_magnitude").alias("_magnitude"), F.count("sentiment_magnitude").alias("_magnitudes"))
+    return replies.join(scores, "tweet_id", "left").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("replies"), F.count("_scores").alias("scored_replies"),
+        F.try_divide(F.sum("_score"), F.sum("_scores")).alias("avg_score"),
+        F.try_divide(F.sum("_magnitude"), F.sum("_magnitudes")).alias("avg_magnitude"))

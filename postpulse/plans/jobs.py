@@ -100,12 +100,18 @@ def unscored_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_pending_lexicon(spark: SparkSession, root: str, run_date=RUN_DATE,
-                          budget: int = pending_ops.SCORING_BUDGET) -> DataFrame:
-    """Lexicon scores for one budget of the queue, as sentiment rows."""
+                          budget: int = pending_ops.SCORING_BUDGET, make_scorer=None,
+                          source: str | None = None) -> DataFrame:
+    """Scores for one budget of the queue, as sentiment rows.
+
+    The lexicon scores, unless ``make_scorer`` gives a scorer of the user's
+    own; it is read from ``source`` when it lies in another folder."""
     queue = pending_ops.pending_queue(load(spark, root, "master_posts"),
                                       load(spark, root, "post_sentiment"), ordered=False)
     taken = pending_ops.take_budget(queue, budget)
-    scored = scoring_ops.score_rows(taken, load(spark, root, "sentiment_lexicon"),
+    if make_scorer:
+        return scoring_ops.to_sentiment_rows(scoring_ops.score_with(taken, make_scorer), run_date)
+    scored = scoring_ops.score_rows(taken, load(spark, source or root, "sentiment_lexicon"),
                                     ["tweet_language", "scrap_search_character", "part_rank"])
     return scoring_ops.to_sentiment_rows(scored, run_date)
 
@@ -362,6 +368,11 @@ def topic_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.topic_engagement_daily(load(spark, root, "master_posts"))
 
 
+def audience_reaction_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """How people feel in the replies that each account receives."""
+    return reports.audience_reaction_per_account(load(spark, root, "post_archive"), load(spark, root, "post_sentiment"))
+
+
 def term_sentiment_stats(spark: SparkSession, root: str) -> DataFrame:
     """Candidate lexicon terms: mean stored score of posts containing each word."""
     return reports.term_sentiment_stats(load(spark, root, "master_posts"), load(spark, root, "post_sentiment"),
@@ -411,6 +422,29 @@ def drain_scoring_queue(spark: SparkSession, root: str) -> DataFrame:
     return drain(spark, root, RUN_DATE)
 
 
+def daily_flow_run(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
+    """Rows that each stage of one day adds, run on copies of the layer tables."""
+    from .runs import rehearse_day
+    return rehearse_day(spark, root, run_date)
+
+
+def post_stats_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of latest counters, merged one ingest date at a time."""
+    from .runs import build_post_stats
+    return build_post_stats(spark, root, f"{fresh_work_dir(spark, 'post-stats')}/post_stats")
+
+
+def rescore_with_new_scorer(spark: SparkSession, root: str, run_date=RUN_DATE, make_scorer=None) -> DataFrame:
+    """New scores for every post that holds one, by the lexicon or a scorer of
+    the user's own; ``runs.replace_scores`` stores them."""
+    posts = scoring_ops.posts_to_rescore(load(spark, root, "post_sentiment"), load(spark, root, "master_posts"))
+    if make_scorer:
+        scored = scoring_ops.score_with(posts, make_scorer)
+    else:
+        scored = scoring_ops.score_rows(posts, load(spark, root, "sentiment_lexicon"), ["tweet_id"])
+    return scoring_ops.to_sentiment_rows(scored, run_date)
+
+
 def score_with_custom_scorer(spark: SparkSession, root: str) -> DataFrame:
     """The queue scored on the executors by a scoring function of the user's own
     (here a small word-polarity example)."""

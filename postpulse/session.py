@@ -79,7 +79,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name; its own
         # temporary folder is what every task can reach.
         root = tempfile.mkdtemp(prefix="postpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -106,6 +106,12 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
     return previous
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 LAYER_TABLES = ("raw_posts", "master_posts", "post_sentiment")
 PARTITION_COLUMNS = {"raw_posts": "_data_ingest_date", "master_posts": "_data_master_date",
                      "post_sentiment": "_data_sentiment_date"}
@@ -125,7 +131,5 @@ def create_layer_tables(spark: SparkSession, root: str, names=LAYER_TABLES) -> l
     return created
 
 
-def count_rows(spark: SparkSession, path: str) -> int:
-    if not path_exists(spark, path):
-        return 0
-    return spark.read.parquet(path).count()
+def count_rows(spark: SparkSession, root: str, name: str) -> int:
+    return read_table(spark, root, name).count()

@@ -148,6 +148,8 @@ def test_post_stats_merge_any_order_and_idempotent(spark, scratch):
     chunks = [dates[i::3] for i in range(3)]
     for chunk in chunks + chunks[:1]:
         result = runs.merge_post_stats(spark, table, raw.where(F.col("_data_ingest_date").isin(chunk)))
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("id").distinct().count()
     want = sorted(map(tuple, collection.latest_post_counters(raw).collect()), key=str)
     assert sorted(map(tuple, result.collect()), key=str) == want
 
@@ -160,6 +162,8 @@ def test_current_sentiment_merge_any_order_and_idempotent(spark, scratch):
     table = f"{scratch}/current"
     for d in dates + dates[:2]:
         result = runs.merge_current_sentiment(spark, table, sent.where(F.col("_data_sentiment_date") == d))
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("tweet_id").distinct().count()
     want = sorted(map(tuple, jobs.current_post_sentiment(spark, root).collect()), key=str)
     assert sorted(map(tuple, result.collect()), key=str) == want
 
@@ -168,7 +172,10 @@ def test_ingest_run_appends_and_reports(spark, tables):
     expected = jobs.ingest_posts(spark, tables).count()
     before = spark.read.parquet(table_path(tables, "raw_posts")).count()
     report = runs.ingest(spark, tables)
-    assert report["rows_loaded"] == expected == sum(report["rows_per_request"].values())
+    loads = spark.read.parquet(table_path(tables, "request_loads"))
+    assert report["rows_loaded"] == expected == loads.agg(F.sum("rows")).first()[0]
+    assert loads.count() == spark.read.parquet(table_path(tables, "search_requests")).count()
+    assert loads.where("error is not null and rows > 0").count() == 0
     assert report["raw_rows"] == before + expected
 
 
@@ -214,14 +221,17 @@ def test_two_days_of_the_flow_from_empty_tables(spark, scratch):
     for t in ("search_catalog", "sentiment_lexicon", "search_requests", "post_archive"):
         spark.read.parquet(table_path(source, t)).write.parquet(table_path(scratch, t))
     create_layer_tables(spark, scratch)
-    first = runs.run_day(spark, scratch, dt.date(2026, 7, 1))
+    first = runs.run_day(spark, scratch, dt.date(2026, 6, 29))
     assert first["ingest"]["rows_loaded"] > 0
     assert first["masterize"]["rows_added"] > 0
     assert 0 < first["score"]["rows_loaded"] <= 150
-    second = runs.run_day(spark, scratch, dt.date(2026, 7, 2))
-    # The same requests collect the same posts again; none of them is new to master.
-    assert second["ingest"]["rows_loaded"] == first["ingest"]["rows_loaded"]
-    assert second["masterize"]["rows_added"] == 0
+    second = runs.run_day(spark, scratch, dt.date(2026, 7, 1))
+    # Each day loads the posts of the day before it, whatever was logged earlier.
+    assert second["ingest"]["rows_loaded"] > 0
+    raw = spark.read.parquet(table_path(scratch, "raw_posts"))
+    created = F.to_date(F.timestamp_millis(F.col("created_at").cast("double").cast("long")))
+    assert raw.where(F.datediff("_data_ingest_date", created) != 1).count() == 0
+    assert raw.count() == first["ingest"]["rows_loaded"] + second["ingest"]["rows_loaded"]
     sentiment = spark.read.parquet(table_path(scratch, "post_sentiment"))
     assert sentiment.count() == first["score"]["rows_loaded"] + second["score"]["rows_loaded"]
     scored_twice = sentiment.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").count().where("count > 1")
@@ -251,3 +261,49 @@ def test_registered_custom_scorer_job_matches_python(spark):
             round(r["sentiment_magnitude"], 9)) for r in jobs.score_with_custom_scorer(spark, root).collect()]
     key = lambda x: tuple((v is None, str(v)) for v in x)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_rehearsed_day_reports_growth_and_leaves_the_tables_alone(spark):
+    root = data_dir("sf0.001")
+    stages = {r.stage: r for r in jobs.daily_flow_run(spark, root).collect()}
+    assert list(stages) == ["collect", "masterize", "score"]
+    for stage, table in zip(stages.values(), ["raw_posts", "master_posts", "post_sentiment"]):
+        assert stage.table_rows == spark.read.parquet(table_path(root, table)).count() + stage.rows_added
+
+
+def test_scores_are_replaced_whole_or_not_at_all(spark, scratch):
+    from postpulse import schemas
+    day = pd.Timestamp("2026-06-01").date()
+    spark.createDataFrame([("1", 0.5, 0.5, day), ("1", 0.0, 0.0, day), ("2", 0.1, 0.1, day), (None, 1.0, 1.0, day)],
+                          schemas.SENTIMENT).write.parquet(table_path(scratch, "post_sentiment"))
+    master = spark.createDataFrame([("1", "bb", "en"), ("1", "a", "fr"), ("2", None, "en"), ("3", "c", "en")],
+                                   "tweet_id string, tweet_text string, tweet_language string")
+    for f in schemas.MASTER.fields:
+        if f.name not in master.columns:
+            master = master.withColumn(f.name, F.lit(None).cast(f.dataType))
+    master.write.parquet(table_path(scratch, "master_posts"))
+
+    def failing():
+        raise ValueError("no scorer")
+
+    with pytest.raises(Exception):
+        runs.replace_scores(spark, scratch, make_scorer=failing)
+    assert jobs.load(spark, scratch, "post_sentiment").count() == 4
+    report = runs.replace_scores(spark, scratch, make_scorer=lambda: lambda text, language: (len(text), 2.0))
+    assert (report["rows"], report["not_renewed"]) == (1, 1)
+    assert [tuple(r)[:3] for r in jobs.load(spark, scratch, "post_sentiment").collect()] == [("1", 1.0, 2.0)]
+
+
+def test_requests_meet_posts_with_odd_times(spark):
+    """A time in microseconds or of 1970 stops nothing and is found by open requests only."""
+    from postpulse import schemas
+    from postpulse.operators import ingest
+    noon = 1_780_315_200_000  # 2026-06-01 12:00 UTC
+    posts = spark.createDataFrame([(1, noon, "red"), (2, noon * 1000, "red"), (3, 5, "red"), (4, noon, "blue")],
+                                  "id long, created_at long, tweet string")
+    asked = spark.createDataFrame(
+        [(1, "a", "red", None, None, None, None), (2, "a", "red", None, None, "2026-06-01", None),
+         (3, "a", "red", "1960-01-01 00:00:00", "2026-06-02 00:00:00", None, None),
+         (4, "a", "red", "2026-06-02 00:00:00", "2026-06-01 00:00:00", None, None)], schemas.REQUESTS)
+    got = {(r.request_id, r.id) for r in ingest.request_matches(asked, posts).collect()}
+    assert got == {(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (3, 3)}
