@@ -3,6 +3,9 @@
     python -m postpulse job sentiment_enriched --root /data/tables --out /data/out/enriched
     python -m postpulse run-day --root /data/tables --date 2026-07-01
     python -m postpulse rebuild-master --root /data/tables
+    python -m postpulse load-catalog --root /data/tables --file /data/in/searches.csv
+    python -m postpulse load-archive --tables /data/tables --files /data/in/posts --work /shared/streams/archive
+    python -m postpulse run-live --root /data/tables --tables /data/live --work /shared/streams/live
     python -m postpulse stream masterize --root /data/tables --work /shared/streams/masterize
 
 Without ``--master`` the session comes from spark-submit or the local machine.
@@ -49,6 +52,16 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--root", required=True)
     stream.add_argument("--work", required=True, help="shared folder for progress and output")
+    archive = sub.add_parser("load-archive", help="load new JSON-lines files into post_archive")
+    live = sub.add_parser("run-live", help="collect, master and score archive posts that arrived")
+    for command in (archive, live):
+        command.add_argument("--tables", required=True, help="folder whose tables receive the rows")
+        command.add_argument("--work", required=True, help="shared folder for progress")
+    archive.add_argument("--files", required=True)
+    live.add_argument("--root", required=True)
+    catalog = sub.add_parser("load-catalog", help="replace search_catalog by a CSV file")
+    catalog.add_argument("--file", required=True)
+    catalog.add_argument("--root", required=True)
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"postpulse {args.command}")
@@ -66,6 +79,12 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(runs.run_day(spark, args.root, args.date), default=str))
     elif args.command == "rebuild-master":
         print(json.dumps({"previous_master": runs.rebuild_master_table(spark, args.root)}))
+    elif args.command == "load-archive":
+        flows.load_archive_files(spark, args.files, args.tables, args.work).show(1000, truncate=False)
+    elif args.command == "run-live":
+        flows.collect_to_scores(spark, args.root, args.work, args.tables).show(20, truncate=False)
+    elif args.command == "load-catalog":
+        print(json.dumps({"previous_catalog": runs.load_catalog(spark, args.root, args.file)}))
     else:
         STREAMS[args.name](spark, args.root, args.work).show(20, truncate=False)
 

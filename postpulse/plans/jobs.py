@@ -473,6 +473,12 @@ def stream_masterize_posts(spark: SparkSession, root: str) -> DataFrame:
     return _stream_job(spark, root, flows.masterize_stream, "stream-masterize")
 
 
+def stream_collect_to_scores(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
+    """The whole flow live: archive posts collected, mastered and scored by chained streams."""
+    work = fresh_work_dir(spark, "stream-flow")
+    return flows.collect_to_scores(spark, root, f"{work}/progress", f"{work}/tables", run_date)
+
+
 def stream_distinct_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw deduplicated on the fly, with the copies of each distinct row."""
     return _stream_job(spark, root, flows.distinct_raw_stream, "stream-distinct")

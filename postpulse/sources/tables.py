@@ -7,6 +7,7 @@ columns by name, never by position, and may partition by an audit date.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,16 @@ def append_table(df: DataFrame, path: str, schema=None,
     """Append rows to a table folder, matching columns by name.
 
     A table without rows yet is partitioned by ``partition_by``; any other
-    keeps the layout it has, so that readers always see one consistent layout."""
+    keeps the layout it has, so that readers always see one consistent layout.
+    In a table that a stream writes, the rows get a folder beside its batches,
+    with a negative number."""
     if schema is not None:
         df = conform(df, schema)
     writer = df.write.mode("append")
     if partition_by and not holds_flat_files(spark_of(df), path):
         writer = writer.partitionBy(partition_by)
+    if is_partitioned_by(spark_of(df), path, "batch_id"):
+        path = f"{path}/batch_id={-time.time_ns()}"
     writer.parquet(path)
 
 
