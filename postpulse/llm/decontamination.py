@@ -5,12 +5,14 @@ benchmark items, scored by BM25.  Scores are shares of what an item's own text
 would score, so one threshold fits long and short items.  Retrieval is
 document-at-a-time with block maxima: postings that cannot reach the threshold
 are skipped, and all items at or above it are returned.  A hit counts when the
-passage also holds enough of the item's question and of its answer.
+passage also holds enough of the item's question and of its answer.  Only
+letters and digits count: case, punctuation and other signs make no difference.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -31,6 +33,15 @@ POSTING_BLOCK = 16
 # Items held in memory by a task at once; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 GRAM = 3
+# Marks belong to the letters before them, but the selectors of emoji variants are signs.
+_MARKS = "".join(chr(c) for c in range(0x300, 0x20000)
+                 if unicodedata.category(chr(c))[0] == "M" and not 0xFE00 <= c <= 0xFE0F)
+_SIGNS = re.compile(rf"[^\w \t\r\n{_MARKS}]+")
+
+
+def _plain(text: str | None) -> str:
+    """The text in one case, with a blank for every run of signs."""
+    return _SIGNS.sub(" ", (text or "").casefold().replace("_", " "))
 
 
 def question_and_answer(text: str | None) -> tuple[str, str]:
@@ -65,7 +76,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str, str]]):
         codes, longest, self.ids, self.parts = [], [], [], []
         for item_id, question, answer in items:
-            words = Words([question, answer])
+            words = Words([_plain(question), _plain(answer)])
             if len(words.start):
                 codes.append(words.codes)
                 self.ids.append(item_id)
@@ -149,7 +160,7 @@ class ItemIndex:
         every item in every text, by its best passage."""
         window = 2 * self.stride
         for begin, stop in slices(texts):
-            words = Words(texts[begin:stop])
+            words = Words([_plain(text) for text in texts[begin:stop]])
             codes = words.codes
             # A passage with fewer word runs of items than the verification asks
             # of any item fails it whatever its score, so it is not looked up.
@@ -201,8 +212,8 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap): every
     benchmark item that a document (doc_id, text) holds.
 
-    Texts that are NULL or have no words hold none; items without words are in
-    none.  Repeated documents or items give repeated rows."""
+    Texts that are NULL or have no letters or digits hold none; items without
+    any are in none.  Repeated documents or items give repeated rows."""
     found = None
     for shared in _indexes(items):
         part = hits_in_texts(documents, lambda texts, own=shared: list(own.value.search(texts)), {

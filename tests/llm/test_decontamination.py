@@ -50,6 +50,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert d.contaminated(df.limit(0), bench).count() == 0
 
 
+def test_case_and_signs_make_no_difference():
+    # Made-up texts with signs added to their words.
+    index = d.ItemIndex([(1, "Où est élu le maire de la ville?", "Et éè."), (2, "Straße und Haus und Hof?", "Ja: 3.5!")])
+    texts = ["x Où est élu le maire de la ville? et éè.$$$ x", "OÙ EST ÉLU LE MAIRE DE LA VILLE ET ÉÈ",
+             "«où»***est_élu—le maire, de la (ville) Et... éè❤️", "STRASSE UND HAUS UND HOF? JA: 3.5", "$$$ ... ?", "Et éè."]
+    assert [hit[:2] for hit in index.search(texts)] == [(0, 1), (1, 1), (2, 1), (3, 2)]
+
+
 def test_items_in_one_text_are_cut_before_the_last_sentence():
     assert d.question_and_answer("One two? Three.") == ("One two? ", "Three.")
     assert d.question_and_answer("Only one") == ("Only one", "Only one")
