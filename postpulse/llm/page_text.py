@@ -1,8 +1,8 @@
 """Main text of web pages by what the pages of a host agree on.
 
-Each page scores its containers and votes for the one that holds its text, as
-a generalised path of tags and classes.  Votes are counted per host, and every
-page is then extracted by the winning paths of its host.
+Each page votes for the outermost container of its article, as a generalised
+path of tags and classes.  Votes are counted per host.  A page then gives the
+text of its own container, or of a wider one that wins on its host.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -35,6 +36,11 @@ NOISE_WORDS = {"ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts",
                "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "recommended", "related", "replies", "share", "sharing", "sidebar", "social",
                "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HREF = re.compile(r"\bhref\s*=", re.I)
+# Text that ends like this, or is at least so long, is more than a label.
+SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f]\W*\Z")
+LABEL_CHARS = 40
 NEGATED = {"has", "no", "with", "without"}
 # A host's path wins with this share of its pages' votes.
 WINNING_SHARE = 0.1
@@ -58,25 +64,45 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *classes])
 
 
-def text_blocks(html: str | None) -> list[tuple[str, str]]:
-    """(path of containers, text) of each block outside noise, in page order."""
+class Block(NamedTuple):
+    path: str  # of containers
+    text: str
+    links: int  # characters of the text that are links
+    tag: str  # that the text stands right behind; empty after an end tag
+
+
+def says_little(blocks: list[Block], telling: set[str]) -> bool:
+    """Whether blocks are mostly links, or labels without a sentence or an
+    element of the ``telling`` tags."""
+    size = sum(len(b.text) for b in blocks)
+    return 2 * sum(b.links for b in blocks) >= size or size < LABEL_CHARS and not any(
+        b.tag in telling or SENTENCE.search(b.text) for b in blocks)
+
+
+def text_blocks(html: str | None) -> list[Block]:
+    """Each block of text outside noise, in page order."""
     html = html or ""
-    out: list[tuple[str, str]] = []
+    out: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path, noise
     path, noise, held, at = "", False, [], 0
+    link, links, element = False, 0, ""
 
     def flush() -> None:
+        nonlocal links
         if held:
             text = " ".join(unescape("".join(held)).split())
             if text:
-                out.append((path, text))
+                out.append(Block(path, text, min(links, len(text)), element))
             held.clear()
+            links = 0
 
     end = len(html)
     while at < end:
         found = TOKEN.search(html, at)
         if not noise:
             held.append(html[at:found.start() if found else end])
+            if link:
+                links += len(" ".join(unescape(held[-1]).split()))
         if not found:
             break
         at = found.end()
@@ -84,6 +110,8 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
         if not tag:
             continue
         tag = tag.lower()
+        if tag == "a":
+            link = not closing and HREF.search(attributes) is not None
         if tag == "br":
             held.append(" ")
         elif tag in RAW:
@@ -93,6 +121,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
         elif closing:
             if tag not in INLINE:
                 flush()
+                element = ""
             if any(tag == s[0] for s in stack):
                 while stack.pop()[0] != tag:
                     pass
@@ -101,6 +130,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
             block = tag not in INLINE
             if block and not noise:
                 flush()
+                element = tag
             hidden = noise or _is_noise(tag, attributes)
             if tag not in VOID and (tag in CONTAINERS or hidden and not noise or hidden and tag in NOISE):
                 if tag in CONTAINERS:
@@ -111,28 +141,45 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
     return out
 
 
-def best_container(blocks: list[tuple[str, str]]) -> str:
-    """The deepest container that holds most of a page's text."""
+def _inside(block: Block, path: str) -> bool:
+    return block.path == path or block.path.startswith(path + ">")
+
+
+def best_container(blocks: list[Block]) -> str:
+    """The outermost container of a page's article.
+
+    The deepest container with most of the page's text lies in the article.  An
+    article element around it is taken whole.  Containers further out, up to a
+    main element, are taken as long as they add more than links and labels."""
     weights: dict[str, int] = {}
-    for path, text in blocks:
-        steps = path.split(">")
+    for block in blocks:
+        steps = block.path.split(">")
         for i in range(1, len(steps) + 1):
             inside = ">".join(steps[:i])
-            weights[inside] = weights.get(inside, 0) + len(text)
+            weights[inside] = weights.get(inside, 0) + len(block.text)
     total = weights.get("", 0)
-    return max((p for p, w in weights.items() if 2 * w > total), key=lambda p: (p.count(">"), p), default="")
+    deepest = max((p for p, w in weights.items() if 2 * w > total), key=lambda p: (p.count(">"), p), default="")
+    steps = deepest.split(">")
+    tags = [step.split(".")[0] for step in steps]
+    best = tags.index("article") + 1 if "article" in tags else len(steps)
+    last = tags.index("main") + 1 if "main" in tags else best if "article" in tags else 1
+    for i in range(best - 1, last - 1, -1):
+        outer, inner = ">".join(steps[:i]), ">".join(steps[:i + 1])
+        if weights[outer] > weights[inner] and not says_little(
+                [b for b in blocks if _inside(b, outer) and not _inside(b, inner)], HEADINGS | {"p"}):
+            best = i
+    return ">".join(steps[:best])
 
 
 def article_text(html: str | None, winners: list[str]) -> str:
-    """Text below the host's winning path that holds most of this page's text;
-    below the page's own best container where it has none of them."""
+    """Text of the page's own container, or of the widest of the host's winning
+    paths around it."""
     blocks = text_blocks(html)
-    inside = {w: [t for p, t in blocks if p == w or p.startswith(w + ">")] for w in winners}
-    best = max(winners, key=lambda w: sum(map(len, inside[w])), default=None)
-    if best is None or not inside[best]:
-        best = best_container(blocks)
-        inside = {best: [t for p, t in blocks if p == best or p.startswith(best + ">")]}
-    return "\n".join(inside[best])
+    # Containers with most of the text lie in each other, so the shortest path is the widest.
+    most = sum(len(b.text) for b in blocks) / 2
+    around = [w for w in winners if sum(len(b.text) for b in blocks if _inside(b, w)) > most]
+    best = min([best_container(blocks), *around], key=len)
+    return "\n".join(b.text for b in blocks if _inside(b, best))
 
 
 def host_of(url: str) -> F.Column:

@@ -38,6 +38,29 @@ def test_page_text(spark):
     assert got[2] == got[3] == "" and got[4] == "bare text" and got[5].startswith("cut")
 
 
+def own_text(html):
+    return page_text.article_text(html, [page_text.best_container(page_text.text_blocks(html))])
+
+
+def test_containers_inside_an_article_do_not_cut_it():
+    body = "<p>Long text of the body.</p>" * 9
+    want = "\n".join(["Title", "lead", *["Long text of the body."] * 9])
+    page = f'<body><div>Site</div>%s<h1>Title</h1><p>lead</p><div class="body">{body}</div>%s<div><a href="/">All news of today.</a></div></body>'
+    assert own_text(page % ("<article>", "</article>")) == want
+    assert own_text(page % ('<div class="post">', "</div>")) == want
+    assert own_text(page % ("<main>", "</main>")) == want
+    assert own_text(f"<div><p>lead</p><div>{body}</div></div>").startswith("lead")
+
+
+def test_pages_of_a_rare_template_stay_whole():
+    text = "<p>Text of the page.</p>"
+    winners = [">body>div.a", ">body>div.b>div.c"]
+    rare = f'<body><div class="b"><h1>Title</h1><div class="c">{text * 5}</div></div></body>'
+    assert page_text.article_text(rare, winners) == "\n".join(["Title", *["Text of the page."] * 5])
+    other = f'<body><div class="a">Teaser.</div><section>{text * 5}</section></body>'
+    assert page_text.article_text(other, winners).count("Text of the page.") == 5
+
+
 @pytest.mark.parametrize("chunk", [2, 4096])
 def test_events_fold_and_read_back(spark, monkeypatch, chunk):
     monkeypatch.setattr(chat, "CHUNK", chunk)
