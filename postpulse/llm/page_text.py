@@ -36,6 +36,9 @@ NOISE_WORDS = {"ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts",
                "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "recommended", "related", "replies", "share", "sharing", "sidebar", "social",
                "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Those of them that also name parts and wrappers of articles.  Inside a longer name
+# they mark only blocks of links and labels.
+UNSURE_WORDS = {"banner", "header", "notice", "related", "share", "sharing", "sidebar", "social", "widget"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HREF = re.compile(r"\bhref\s*=", re.I)
 # Text that ends like this, or is at least so long, is more than a label.
@@ -46,16 +49,24 @@ NEGATED = {"has", "no", "with", "without"}
 WINNING_SHARE = 0.1
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
+def _is_noise(tag: str, attributes: str) -> bool | None:
+    """Whether an element is not the article; None where its text has to tell."""
     if tag in NOISE:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
+    unsure, before = False, ""
     for found in NAMES.finditer(attributes):
-        words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(filter(None, found.groups()))).lower())
-        if any(w in NOISE_WORDS and (i == 0 or words[i - 1] not in NEGATED) for i, w in enumerate(words)):
-            return True
-    return False
+        for name in "".join(filter(None, found.groups())).split():
+            words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+            for word in words:
+                if word in NOISE_WORDS and before not in NEGATED:
+                    if word not in UNSURE_WORDS or len(words) == 1 and tag not in HEADINGS:
+                        return True
+                    unsure = True
+                before = word
+        before = ""
+    return None if unsure and tag not in HEADINGS and tag not in INLINE else False
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -83,7 +94,8 @@ def text_blocks(html: str | None) -> list[Block]:
     """Each block of text outside noise, in page order."""
     html = html or ""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, noise
+    # Tag, path, noise, and the place in out from where the text has to tell.
+    stack: list[tuple[str, str, bool, int | None]] = []
     path, noise, held, at = "", False, [], 0
     link, links, element = False, 0, ""
 
@@ -96,6 +108,15 @@ def text_blocks(html: str | None) -> list[Block]:
             held.clear()
             links = 0
 
+    def shut(place: int) -> None:
+        """End the open elements from this place of the stack on."""
+        nonlocal path, noise
+        while len(stack) > place:
+            begin = stack.pop()[3]
+            if begin is not None and says_little(out[begin:], HEADINGS):
+                del out[begin:]
+        _, path, noise, _ = stack[-1] if stack else ("", "", False, None)
+
     end = len(html)
     while at < end:
         found = TOKEN.search(html, at)
@@ -122,22 +143,20 @@ def text_blocks(html: str | None) -> list[Block]:
             if tag not in INLINE:
                 flush()
                 element = ""
-            if any(tag == s[0] for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
-                _, path, noise = stack[-1] if stack else ("", "", False)
+            shut(next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), len(stack)))
         else:
             block = tag not in INLINE
             if block and not noise:
                 flush()
                 element = tag
             hidden = noise or _is_noise(tag, attributes)
-            if tag not in VOID and (tag in CONTAINERS or hidden and not noise or hidden and tag in NOISE):
+            if tag not in VOID and (tag in CONTAINERS or hidden is None or hidden and (not noise or tag in NOISE)):
                 if tag in CONTAINERS:
                     path = f"{path}>{_step(tag, attributes)}"
-                noise = hidden
-                stack.append((tag, path, noise))
+                noise = bool(hidden)
+                stack.append((tag, path, noise, len(out) if hidden is None else None))
     flush()
+    shut(0)
     return out
 
 

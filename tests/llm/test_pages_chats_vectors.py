@@ -52,6 +52,14 @@ def test_containers_inside_an_article_do_not_cut_it():
     assert own_text(f"<div><p>lead</p><div>{body}</div></div>").startswith("lead")
 
 
+def test_noise_words_inside_longer_names():
+    widget = '<div class="elementor-widget elementor-widget-text-editor"><div class="elementor-widget-container">%s</div></div>'
+    page = ('<article><h1 class="article-header">Title</h1>' + widget % "<p>Yes.</p>" + widget % f"<p>{'word ' * 30}</p>"
+            + '<div class="social-share">Share this</div><ul class="related-posts"><li><a href="/a">Another long title to read.</a></ul>'
+            '<div class="widget"><p>A whole name.</p></div><div class="ad-box"><p>Buy this now.</p></div><p>end</p></article>')
+    assert own_text(page) == "\n".join(["Title", "Yes.", " ".join(["word"] * 30), "end"])
+
+
 def test_pages_of_a_rare_template_stay_whole():
     text = "<p>Text of the page.</p>"
     winners = [">body>div.a", ">body>div.b>div.c"]
