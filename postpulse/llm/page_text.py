@@ -30,6 +30,21 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements whose start ends an open paragraph.
+ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
+          "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+# Elements that may lack an end tag: what starts them anew ends the open ones,
+# but none outside the elements of the second set.
+CELLS = {"td", "th"}
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir", "table"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl", "table"})),
+    **dict.fromkeys(CELLS, (CELLS, {"table"})),
+    "tr": (CELLS | {"tr"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (CELLS | {"tr", "thead", "tbody", "tfoot", "caption"}, {"table"})),
+}
+P_SHIELDS = {"button", "caption", "table", *CELLS}
 # Words in class, id or role that mark what is not the article.
 NOISE_WORDS = {"ad", "ads", "adsbygoogle", "advert", "advertisement", "adverts", "banner", "breadcrumb",
                "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr",
@@ -90,6 +105,18 @@ def says_little(blocks: list[Block], telling: set[str]) -> bool:
         b.tag in telling or SENTENCE.search(b.text) for b in blocks)
 
 
+def _still_open(stack: list[tuple], tag: str) -> int:
+    """Number of open elements that the start of ``tag`` leaves open."""
+    keep = len(stack)
+    for ends, shields in filter(None, (SIBLINGS.get(tag), ({"p"}, P_SHIELDS) if tag in ENDS_P else None)):
+        for i in reversed(range(len(stack))):
+            if stack[i][0] in shields:
+                break
+            if stack[i][0] in ends:
+                keep = min(keep, i)
+    return keep
+
+
 def text_blocks(html: str | None) -> list[Block]:
     """Each block of text outside noise, in page order."""
     html = html or ""
@@ -143,14 +170,20 @@ def text_blocks(html: str | None) -> list[Block]:
             if tag not in INLINE:
                 flush()
                 element = ""
-            shut(next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), len(stack)))
+            shields = SIBLINGS[tag][1] if tag in SIBLINGS else P_SHIELDS if tag == "p" else ()
+            for i in reversed(range(len(stack))):
+                if stack[i][0] == tag:
+                    shut(i)
+                if i >= len(stack) or stack[i][0] in shields:
+                    break
         else:
             block = tag not in INLINE
-            if block and not noise:
+            if block:
                 flush()
                 element = tag
+                shut(_still_open(stack, tag))
             hidden = noise or _is_noise(tag, attributes)
-            if tag not in VOID and (tag in CONTAINERS or hidden is None or hidden and (not noise or tag in NOISE)):
+            if tag not in VOID and (block or hidden):
                 if tag in CONTAINERS:
                     path = f"{path}>{_step(tag, attributes)}"
                 noise = bool(hidden)

@@ -60,6 +60,15 @@ def test_noise_words_inside_longer_names():
     assert own_text(page) == "\n".join(["Title", "Yes.", " ".join(["word"] * 30), "end"])
 
 
+def test_left_out_end_tags_do_not_hide_what_follows():
+    assert own_text('<article><p class="ad">buy<p>one<p>two</article>') == "one\ntwo"
+    assert own_text('<article><p class="ad">buy <b>now<h2>one</h2>two</article>') == "one\ntwo"
+    assert own_text('<article><ul><li class="ad">buy<ul><li>now</ul>!<li>one<li class="ad">buy</ul>two</article>') == "one\ntwo"
+    assert own_text('<article><dl><dt class="ad">buy<dd>one</dl><table><tr><td class="ad">buy<td>two<tr><td>three</table>four</article>'
+                    ) == "one\ntwo\nthree\nfour"
+    assert own_text('<article><blockquote><p class="ad">buy</blockquote>one</article>') == "one"
+
+
 def test_pages_of_a_rare_template_stay_whole():
     text = "<p>Text of the page.</p>"
     winners = [">body>div.a", ">body>div.b>div.c"]
