@@ -14,13 +14,16 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import hits_in_texts, keep_texts
+from .store import materialize
 from .words import Words, _combined, slices
 
 K1, B = 1.2, 0.75
@@ -70,10 +73,21 @@ class _Members:
         return maybe[np.isin(hashes[maybe], self.values)]
 
 
+class Totals(NamedTuple):
+    """Figures over all items, for an index that holds a part of them."""
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray  # hashes of words in order
+    held: np.ndarray  # number of items that hold each
+
+
 class ItemIndex:
-    """Postings of benchmark items with impacts, list maxima and block maxima."""
+    """Postings of benchmark items with impacts, list maxima and block maxima.
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    Scores and passages follow ``totals``, or the given items if these are all."""
+
+    def __init__(self, items: list[tuple[int, str, str]], totals: Totals | None = None):
         codes, longest, self.ids, self.parts = [], [], [], []
         for item_id, question, answer in items:
             words = Words([_plain(question), _plain(answer)])
@@ -90,14 +104,16 @@ class ItemIndex:
         self.fewest = min((int(np.ceil(OVERLAP * len(part))) for _, part in longest), default=1)
         self.triggers = {run: _Members(np.concatenate(parts)) for run, parts in runs.items()}
         lengths = np.array([len(c) for c in codes], dtype=float)
-        self.stride = int(max([STRIDE, *lengths]))
         self.terms, column = np.unique(np.concatenate(codes) if codes else np.zeros(0, np.uint64), return_inverse=True)
         item = np.repeat(np.arange(len(codes)), lengths.astype(int))
         pairs, times = np.unique(column * max(1, len(codes)) + item, return_counts=True)
         term, item = np.divmod(pairs, max(1, len(codes)))
         held = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log1p((len(codes) - held + 0.5) / (held + 0.5))
-        scale = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(codes) else 1.0))
+        totals = totals or Totals(len(codes), int(lengths.sum()), int(max([0, *lengths])), self.terms, held)
+        self.stride = max(STRIDE, totals.longest)
+        among = totals.held[np.searchsorted(totals.terms, self.terms)]
+        rarity = np.log1p((totals.items - among + 0.5) / (among + 0.5))
+        scale = K1 * (1 - B + B * lengths / max(1.0, totals.words / max(1, totals.items)))
         impact = rarity[term] * times * (K1 + 1) / (times + scale[item])
         impact /= np.bincount(item, impact, minlength=len(codes))[item]
         bounds = np.concatenate([[0], np.cumsum(held)])
@@ -192,14 +208,42 @@ class ItemIndex:
                 yield begin + i, item_id, *best
 
 
+def _totals_by_part(items: DataFrame) -> Callable[[int], Totals]:
+    """Totals over all items (part, question, answer), with the words of one part."""
+    @F.pandas_udf("array<long>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        texts, out = [_plain(text) for text in texts], []
+        for begin, stop in slices(texts):
+            words = Words(texts[begin:stop])
+            out += np.split(words.codes.view(np.int64), words.first[1:-1])
+        return pd.Series(out, dtype=object)
+
+    words = materialize(items.select("part", hashes(F.concat_ws("\n", "question", "answer")).alias("words"))
+                        .where(F.size("words") > 0), "item-words")
+    size = F.size("words")
+    figures = [int(n or 0) for n in words.agg(F.count(size), F.sum(size), F.max(size)).first()]
+    held = materialize(words.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("held"), F.collect_set("part").alias("parts")), "item-word-counts")
+
+    def of(part: int) -> Totals:
+        rows = held.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "held").toPandas()
+        terms = rows["word"].to_numpy(dtype=np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        return Totals(*figures, terms[order], rows["held"].to_numpy(dtype=np.int64)[order])
+    return of
+
+
 def _indexes(items: DataFrame) -> Iterator:
     """Shared indexes over items (item_id, question, answer), a bounded part each."""
     spark = items.sparkSession
     parts = max(1, -(-items.count() // (ITEMS_AT_ONCE // 2)))
+    items = items.select("item_id", "question", "answer", F.pmod(
+        F.xxhash64("item_id", "question"), F.lit(parts)).cast("long").alias("part"))
+    totals = _totals_by_part(items) if parts > 1 else lambda part: None
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part)
+        rows = items.where(F.col("part") == part)
         yield spark.sparkContext.broadcast(ItemIndex(sorted(
-            (r.item_id, r.question or "", r.answer or "") for r in rows.where("item_id is not null").collect())))
+            (r.item_id, r.question or "", r.answer or "") for r in rows.where("item_id is not null").collect()), totals(part)))
 
 
 def items_of(benchmark: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_case_and_signs_make_no_difference():
     assert [hit[:2] for hit in index.search(texts)] == [(0, 1), (1, 1), (2, 1), (3, 2)]
 
 
+def test_scores_do_not_depend_on_the_parts_of_the_benchmark(spark, monkeypatch):
+    items = invented_items(60, 5)
+    docs = [(i, " ".join([*q.split()[:-2], "other", *a.split()])) for i, q, a in items]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, question string, answer string")
+
+    def rows():
+        return sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in d.contaminated(df, bench).collect())
+    whole = rows()
+    monkeypatch.setattr(d, "ITEMS_AT_ONCE", 40)
+    assert len(whole) >= 50 and rows() == whole
+
+
 def test_items_in_one_text_are_cut_before_the_last_sentence():
     assert d.question_and_answer("One two? Three.") == ("One two? ", "Three.")
     assert d.question_and_answer("Only one") == ("Only one", "Only one")
