@@ -87,7 +87,7 @@ class ItemIndex:
 
     Scores and passages follow ``totals``, or the given items if these are all."""
 
-    def __init__(self, items: list[tuple[int, str, str]], totals: Totals | None = None):
+    def __init__(self, items: list[tuple[int | None, str, str]], totals: Totals | None = None):
         codes, longest, self.ids, self.parts = [], [], [], []
         for item_id, question, answer in items:
             words = Words([_plain(question), _plain(answer)])
@@ -171,7 +171,7 @@ class ItemIndex:
             if score >= threshold:
                 found.append((pivot, score))
 
-    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, float, float]]:
+    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int | None, float, float, float]]:
         """(text number, item id, score, question overlap, answer overlap) of
         every item in every text, by its best passage."""
         window = 2 * self.stride
@@ -202,10 +202,10 @@ class ItemIndex:
                         grams = np.concatenate([_combined(own, k) for k in range(1, GRAM + 1) if len(own) >= k])
                     shares = [float(np.isin(part, grams).mean()) if len(part) else 1.0 for part in self.parts[item]]
                     if min(shares) >= OVERLAP:
-                        key = (int(text[p]), self.ids[item])
+                        key = (int(text[p]), item)
                         hits[key] = max(hits.get(key, (0.0,)), (score, *shares))
-            for (i, item_id), best in sorted(hits.items()):
-                yield begin + i, item_id, *best
+            for (i, item), best in sorted(hits.items()):
+                yield begin + i, self.ids[item], *best
 
 
 def _totals_by_part(items: DataFrame) -> Callable[[int], Totals]:
@@ -243,7 +243,8 @@ def _indexes(items: DataFrame) -> Iterator:
     for part in range(parts):
         rows = items.where(F.col("part") == part)
         yield spark.sparkContext.broadcast(ItemIndex(sorted(
-            (r.item_id, r.question or "", r.answer or "") for r in rows.where("item_id is not null").collect()), totals(part)))
+            ((r.item_id, r.question or "", r.answer or "") for r in rows.collect()),
+            key=lambda item: (item[0] is None, item[0] or 0, *item[1:])), totals(part)))
 
 
 def items_of(benchmark: DataFrame) -> DataFrame:
@@ -257,7 +258,8 @@ def contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     benchmark item that a document (doc_id, text) holds.
 
     Texts that are NULL or have no letters or digits hold none; items without
-    any are in none.  Repeated documents or items give repeated rows."""
+    any are in none.  Repeated documents or items give repeated rows.  An item
+    whose item_id is NULL counts as any other: its rows have a NULL item_id."""
     found = None
     for shared in _indexes(items):
         part = hits_in_texts(documents, lambda texts, own=shared: list(own.value.search(texts)), {

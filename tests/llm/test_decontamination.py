@@ -71,6 +71,14 @@ def test_scores_do_not_depend_on_the_parts_of_the_benchmark(spark, monkeypatch):
     assert len(whole) >= 50 and rows() == whole
 
 
+def test_items_without_an_id_are_found(spark):
+    items = [(None if i < 2 else i, q, a) for i, q, a in invented_items(4, 6)]
+    df = spark.createDataFrame([(0, " ".join(q + " " + a for _, q, a in items[:2])), (1, "clean")], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, question string, answer string")
+    assert [tuple(r)[:2] for r in d.contaminated(df, bench).collect()] == [(0, None), (0, None)]
+    assert [r.doc_id for r in d.drop_contaminated(df, bench).collect()] == [1]
+
+
 def test_items_in_one_text_are_cut_before_the_last_sentence():
     assert d.question_and_answer("One two? Three.") == ("One two? ", "Three.")
     assert d.question_and_answer("Only one") == ("Only one", "Only one")
