@@ -129,9 +129,12 @@ def worst_windows(weights: dict, tokens: np.ndarray, first: np.ndarray) -> tuple
     return best, where
 
 
-def fit(texts: list[str], toxic: np.ndarray, seed: int = 3) -> Model | None:
+def fit(texts: list[str], toxic: np.ndarray, seed: int = 3, stands: tuple[float, float] = (1, 1)) -> Model | None:
     """Train on labelled texts; None when a label is missing.
 
+    A clean and a toxic text count as ``stands`` texts each where the cut between
+    them is set, so that it follows the shares of the labels before any draw.
+
     The evidence a training text sees comes from the other half of the texts,
     as an unlabelled text would see it."""
     toxic = np.asarray(toxic, dtype=np.int64)
@@ -187,14 +190,16 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 3) -> Model | None:
 
     best = worst_windows(weights, tokens, first)[0]
     return Model(_evidence(counts.sum(axis=0), np.maximum(shown.sum(axis=0), 1)), weights,
-                 _cut(best[filled], toxic[filled]))
+                 _cut(best[filled], toxic[filled], np.array(stands, dtype=float)))
 
 
-def _cut(score: np.ndarray, toxic: np.ndarray) -> float:
-    """The log-odds with the best balance of precision and recall."""
+def _cut(score: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
+    """The log-odds with the best balance of precision and recall, where a row
+    stands for ``weight`` rows of its label."""
     order = np.argsort(-score, kind="stable")
-    found = np.cumsum(toxic[order])
-    quality = 2 * found / (np.arange(1, len(order) + 1) + toxic.sum())
+    stands = weight[toxic[order]]
+    found = np.cumsum(stands * toxic[order])
+    quality = 2 * found / (np.cumsum(stands) + found[-1])
     at = int(quality.argmax())
     after = score[order[min(at + 1, len(order) - 1)]]
     return float((score[order[at]] + after) / 2)
@@ -209,18 +214,22 @@ def train(documents: DataFrame, labels: DataFrame, fit_rows: dict[int, int] | No
     """Fit a model on labelled documents outside the held-out quarter.
 
     Reads at most ``fit_rows`` documents of each label, drawn by a hash of
-    doc_id.  A document labelled twice is toxic if one label says so."""
+    doc_id; the cut is set as if all were read.  A document labelled twice is
+    toxic if one label says so."""
+    fit_rows = fit_rows or FIT_ROWS
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out("doc_id"))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-             for label, rows in (fit_rows or FIT_ROWS).items()]
+             for label, rows in fit_rows.items()]
+    full = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    stands = tuple(max(1.0, full.get(label, 0) / fit_rows[label]) for label in (0, 1))
     sample = drawn[0].union(drawn[1])
     rows = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .select("doc_id", "text", "toxic"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         drawn = pd.concat([pd.DataFrame(columns=["doc_id", "text", "toxic"]), *batches]).sort_values(["doc_id", "text"])
-        yield pd.DataFrame({"model": [pickle.dumps(fit(drawn["text"].tolist(), drawn["toxic"].to_numpy()))]})
+        yield pd.DataFrame({"model": [pickle.dumps(fit(drawn["text"].tolist(), drawn["toxic"].to_numpy(), stands=stands))]})
     # The bounded sample meets in one task; only the small model comes back.
     fitted = rows.repartition(1).mapInPandas(run, "model binary").first()
     return pickle.loads(fitted["model"]) if fitted else None

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from postpulse.llm import recurrent, toxicity
 
@@ -65,3 +66,27 @@ def test_jobs_over_tables(spark):
     assert kept.columns == docs.columns and 230 <= kept.count() <= 250
     empty = toxicity.train(docs.limit(0), known)
     assert empty is None and toxicity.drop_toxic(docs, empty).count() == 302
+
+
+def test_cut_follows_the_full_share_of_labels(spark):
+    # Made-up texts: half of the toxic ones hold the same single stem as half of the clean ones.
+    texts, labels = invented_texts(1500, 4)
+    plain = [t for t, y in zip(texts, labels) if not y]
+    labels = [i % 5 == 0 for i in range(len(plain))]
+    texts = [t + (" grumvok zwulfit krattel" if i % 10 == 0 else " grumvok" if y or i % 2 else "")
+             for i, (t, y) in enumerate(zip(plain, labels))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(y)) for i, y in enumerate(labels)], "doc_id long, toxic int")
+    rows = {1: 120, 0: 60}
+    seen = known.where(~toxicity.held_out("doc_id"))
+    drawn = [seen.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in rows.items()]
+    # The same rows train both models; only the number of clean labels behind them differs.
+    few, all_ = toxicity.train(docs, drawn[0].union(drawn[1]), rows), toxicity.train(docs, known, rows)
+    assert all_.cut > few.cut
+
+
+def test_weighted_cut_equals_the_cut_of_repeated_rows():
+    score, toxic = np.array([5.0, 4, 3, 2, 1, 0]), np.array([1, 0, 1, 0, 1, 0])
+    again = np.repeat(np.arange(6), np.where(toxic, 1, 9))
+    assert toxicity._cut(score, toxic, np.array([9.0, 1])) == toxicity._cut(score[again], toxic[again], np.ones(2)) == 4.5
+    assert toxicity._cut(score, toxic, np.ones(2)) == 0.5
