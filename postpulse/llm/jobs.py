@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
-from . import (decontamination, mixing, near_duplicates, page_text, sharding, token_counts, toxicity,
+from . import (bpe, decontamination, mixing, near_duplicates, page_text, sharding, token_counts, toxicity,
                vector_search, warc)
 from .store import load
 
@@ -37,6 +37,17 @@ def count_section_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.section_tokens(load(spark, root, "documents"), vocabulary)
 
 
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    The vocabulary is a tokenizer file in the folder that TOKENIZER_DIR names."""
+    documents = load(spark, root, "documents")
+    vocabulary = bpe.open_vocabulary(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = load(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))

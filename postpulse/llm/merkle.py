@@ -109,7 +109,8 @@ def prove(leaves: DataFrame) -> DataFrame:
     NULL first; so are NULL ids.  Repeated rows are leaves of their own.  A lone
     leaf is its own root and has an empty path; an empty table gives no rows."""
     tree = F.coalesce(F.concat(F.lit("="), "row.lang"), F.lit(""))
-    placed = numbered(whole_rows(leaves), F.col("row.lang"), [F.col("row.doc_id"), F.col("row.leaf")])
+    # Digests are stored first, so that texts are read once.
+    placed = numbered(whole_rows(materialize(leaves, "tree-leaves")), F.col("row.lang"), [F.col("row.doc_id"), F.col("row.leaf")])
     placed = placed.select("row", tree.alias("tree"), "place", "held").withColumn(
         "node", _node(0, F.col("place"), F.col("tree")))
     runs, subroots = _grow(placed.select("tree", "place", "held", "node", F.col("row.leaf").alias("digest")))
