@@ -31,15 +31,15 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CUT = regex.compile(r"(?<=\S) (?=\S)")
 PART = 1 << 20
 # Bytes of a word that is merged in lists and remembered, and words remembered by a task.
-SHORT, REMEMBERED = 64, 200_000
+SHORT, REMEMBERED = 64, 500_000
 NEVER = 1 << 40
 
 
 @lru_cache(maxsize=1)
-def _unsettled() -> regex.Pattern:
+def _unsettled() -> frozenset[str]:
     """Letters and digits that only some releases of Unicode know."""
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
-    return regex.compile("[" + "".join(c for c in known if unicodedata.category(c) == "Cn") + "]")
+    return frozenset(c for c in known if unicodedata.category(c) == "Cn")
 
 
 def _bytes_of_signs() -> dict[str, int]:
@@ -61,14 +61,16 @@ class Vocabulary(dict):
             raise ValueError("only byte-level pair vocabularies without normalizer and prefix space are supported")
         signs = _bytes_of_signs()
         spelled = {token: bytes(map(signs.__getitem__, token)) for token in model["vocab"]}
-        self.ids = {spelled[token]: i for token, i in model["vocab"].items()}
+        self.packed = {spelled[token]: i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self.tokens = {i: spelled[token] for token, i in model["vocab"].items()}
         self.tokens.update((t["id"], t["content"].encode()) for t in added)
         self.added = {t["content"]: t["id"] for t in added}
         longest_first = sorted(map(regex.escape, self.added), key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(longest_first) + ")") if added else None
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {(spelled[a], spelled[b]): rank for rank, (a, b) in enumerate(merges)}
+        # A pair is known by its bytes and where they part.
+        self.ranks = {(spelled[a] + spelled[b], len(spelled[a])): rank for rank, (a, b) in enumerate(merges)}
+        self.first_ranks = {pair: rank for (pair, _), rank in self.ranks.items() if len(pair) == 2}
         # The same merges as arrays, sorted by the ids of the pair.
         vocab = model["vocab"]
         self.width = max(self.tokens) + 1
@@ -76,7 +78,7 @@ class Vocabulary(dict):
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         self.rank_of_key = np.argsort(keys)
         self.keys = keys[self.rank_of_key]
-        self.byte_ids = np.array([self.ids.get(bytes([b]), 0) for b in range(256)], dtype=np.int64)
+        self.byte_ids = np.array([vocab.get(sign, 0) for sign in sorted(signs, key=signs.get)], dtype=np.int64)
 
     def __missing__(self, word: str) -> bytes:
         data = word.encode()
@@ -84,25 +86,24 @@ class Vocabulary(dict):
             return self.merge_long(data).astype("<u4").tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
-        packed = self[word] = np.array(self.merge_short(data), dtype="<u4").tobytes()
+        packed = self[word] = self.merge_short(data)
         return packed
 
-    def merge_short(self, word: bytes) -> list[int]:
-        """Ids of a word, by one list of bounds and one of ranks."""
+    def merge_short(self, word: bytes) -> bytes:
+        """Packed ids of a word, by one list of bounds and one of ranks."""
+        known = self.ranks.get
         bounds = list(range(len(word) + 1))
-
-        def rank(i: int) -> int:
-            a, b, c = bounds[i:i + 3]
-            return self.ranks.get((word[a:b], word[b:c]), NEVER)
-        ranks = [rank(i) for i in range(len(word) - 1)]
+        ranks = [self.first_ranks.get(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
         while ranks and (lowest := min(ranks)) < NEVER:
             i = ranks.index(lowest)
             del bounds[i + 1], ranks[i]
             if i < len(ranks):
-                ranks[i] = rank(i)
+                a, b, c = bounds[i:i + 3]
+                ranks[i] = known((word[a:c], b - a), NEVER)
             if i:
-                ranks[i - 1] = rank(i - 1)
-        return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
+                a, b, c = bounds[i - 1:i + 2]
+                ranks[i - 1] = known((word[a:c], b - a), NEVER)
+        return b"".join([self.packed[word[a:b]] for a, b in zip(bounds, bounds[1:])])
 
     def merge_long(self, word: bytes) -> np.ndarray:
         """The same ids, in time that hardly grows faster than the word.
@@ -173,7 +174,7 @@ def _parts(text: str) -> Iterator[str]:
 
 
 def _words(text: str) -> list[str]:
-    if text.isascii() or not _unsettled().search(text):
+    if text.isascii() or _unsettled().isdisjoint(text):
         return WORDS.findall(text)
     spans = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
     return [text[a:b] for _, (a, b) in spans]

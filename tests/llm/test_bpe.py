@@ -43,7 +43,7 @@ def test_both_ways_of_merging_agree():
     draw = random.Random(3)
     for _ in range(300):
         word = "".join(draw.choices("etaoin shrdlu", k=draw.randint(1, 60))).encode()
-        assert OWN.merge_short(word) == OWN.merge_long(word).tolist()
+        assert ids(OWN.merge_short(word)) == OWN.merge_long(word).tolist()
 
 
 def test_long_texts_are_cut_without_a_trace(monkeypatch):
