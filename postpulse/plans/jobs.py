@@ -58,12 +58,14 @@ def search_matches(spark: SparkSession, root: str) -> DataFrame:
     archive = load(spark, root, "post_archive")
     searches = search_ops.catalog_searches(load(spark, root, "search_catalog")).select(
         F.col("name").alias("character"), "query")
-    rows = ingest_ops.archive_query_matches(archive.select("id", "created_at", "tweet"), searches)
-    pairs = rows.join(search_ops.bounded_broadcast(searches), "query")
-    return (pairs.groupBy("id", "character", F.col("query").alias("search_query"))
-            .agg(F.min("created_at").alias("created_at"))
-            .select("id", "character", "search_query",
-                    F.timestamp_millis("created_at").alias("created_at")))
+    h1, h2 = text_key("tweet")
+    matched = search_ops.match_queries(archive.select("id", h1.alias("_h1"), h2.alias("_h2"), "tweet"),
+                                       ["id", "_h1", "_h2"], "tweet", search_ops.query_words(searches))
+    pairs = matched.select("id", "query").distinct().join(search_ops.bounded_broadcast(searches), "query")
+    # The earliest capture counts, even one whose text did not match yet.
+    created = archive.groupBy("id").agg(F.min("created_at").alias("created_at"))
+    return pairs.join(created, "id").select(
+        "id", "character", F.col("query").alias("search_query"), F.timestamp_millis("created_at").alias("created_at"))
 
 
 def ingest_posts(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFrame:
@@ -428,6 +430,12 @@ def daily_flow_run(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFra
     return rehearse_day(spark, root, run_date)
 
 
+def hand_over_to_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Master filled by batch runs, by a stream through May 2026, then by batch runs again."""
+    from .runs import hand_over_to_stream as hand_over
+    return hand_over(spark, root)
+
+
 def post_stats_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored table of latest counters, merged one ingest date at a time."""
     from .runs import build_post_stats

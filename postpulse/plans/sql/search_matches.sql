@@ -9,7 +9,7 @@ WITH latest AS (
                                    lambda w: lower(w))) AS clauses
     FROM latest WHERE coalesce(regexp_full_match(query, ' *(?:[\p{L}\p{N}_]+|\([\p{L}\p{N}_]+(?: OR [\p{L}\p{N}_]+)*\))(?: +(?:[\p{L}\p{N}_]+|\([\p{L}\p{N}_]+(?: OR [\p{L}\p{N}_]+)*\)))* *'), false)
 ), posts AS (
-    SELECT id, created_at,
+    SELECT id, min(created_at) OVER (PARTITION BY id) AS created_at,
            list_transform(regexp_extract_all(tweet, '[\p{L}\p{N}_]+'), lambda t: lower(t)) AS tokens
     FROM post_archive
 )

@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a whole layer table; a table that does not exist yet reads as empty."""
     path = table_path(root, name)
@@ -111,6 +116,17 @@ def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
     return previous
 
 
+def use_batch_folders(rows: DataFrame, path: str, partition_by: str | None) -> str | None:
+    """Store a table's rows anew in the layout of streams, as a batch with a
+    negative number, and swap it in.  Returns where the previous table was moved."""
+    staged = f"{path}.staged-{uuid.uuid4().hex[:12]}"
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{staged}/batch_id={-time.time_ns()}")
+    return swap_in(rows.sparkSession, staged, path)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling run wrote itself."""
     p, fs = _hadoop_path(spark, path)

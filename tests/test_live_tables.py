@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.plans import jobs, runs
 from postpulse.session import table_path
 from postpulse.sources.tables import create_layer_tables, read_table
@@ -15,6 +17,11 @@ from tests.test_streaming import add_chunk, feed, replay_last_batch, rows
 DAY = dt.date(2026, 7, 1)
 
 
+def enriched(df):
+    """Rows whose averages, sums in any order, are rounded to 12 digits."""
+    return rows(df.select(*[F.round(c, 12).alias(c) if c in schemas.AVERAGE_COLUMNS else c for c in df.columns]))
+
+
 def test_chained_streams_feed_the_tables_of_the_batch_jobs(spark, scratch):
     root, tables, work = (f"{scratch}/{name}" for name in ("source", "live", "work"))
     chunks = feed(spark, data_dir("odd"), root, "post_archive", "created_at", 3)
@@ -25,15 +32,15 @@ def test_chained_streams_feed_the_tables_of_the_batch_jobs(spark, scratch):
     flows.collect_to_scores(spark, root, work, tables, DAY)
     add_chunk(chunks[1], root, "post_archive", 2)
     add_chunk(chunks[2], root, "post_archive", 3)
-    live = rows(flows.collect_to_scores(spark, root, work, tables, DAY, files_per_batch=1))
+    live = enriched(flows.collect_to_scores(spark, root, work, tables, DAY, files_per_batch=1))
     for step in ("collect", "master", "score"):
         replay_last_batch(f"{work}/{step}")
-    assert rows(flows.collect_to_scores(spark, root, work, tables, DAY)) == live
+    assert enriched(flows.collect_to_scores(spark, root, work, tables, DAY)) == live
 
     raw, master = read_table(spark, tables, "raw_posts"), read_table(spark, tables, "master_posts")
     assert raw.count() == jobs.stream_ingest_posts(spark, root).count()
     assert master.count() == raw.distinct().count()
-    assert rows(jobs.sentiment_enriched(spark, tables)) == live and live
+    assert enriched(jobs.sentiment_enriched(spark, tables)) == live and live
     assert jobs.pending_sentiment_queue(spark, tables).where("tweet_id is not null").join(
         read_table(spark, tables, "post_sentiment"), "tweet_id").isEmpty()
 
@@ -80,3 +87,33 @@ def test_catalog_file_replaces_the_table(spark, scratch):
     assert runs.load_catalog(spark, f"{scratch}/tables", f"{scratch}/searches.csv") is None
     assert [r["query"] for r in jobs.search_catalog_latest(spark, f"{scratch}/tables").collect()] == ["game (vexa OR vex)"]
     assert runs.load_catalog(spark, f"{scratch}/tables", f"{scratch}/searches.csv")
+
+
+@pytest.mark.parametrize("first,last", [("2026-05-01", "2026-05-31"), ("2026-03-20", "2026-04-02")])
+def test_tables_pass_from_batches_to_a_stream_and_back(spark, first, last):
+    kept = [c for c in schemas.MASTER_COLUMNS if c != "_data_master_date"]
+    handed = runs.hand_over_to_stream(spark, data_dir("odd"), first, last).select(kept)
+    assert rows(handed) == rows(jobs.rebuild_master_full(spark, data_dir("odd")).select(kept))
+
+
+def test_scores_do_not_depend_on_the_size_of_batches(spark, scratch):
+    # Made-up posts: the text of one id changes from file to file.
+    spark.createDataFrame([("en", "good", 1.0), ("en", "bad", -1.0)], schemas.LEXICON).write.parquet(
+        f"{scratch}/sentiment_lexicon.parquet")
+    for n, texts in enumerate([["good z", "good a"], ["bad"], ["a bad one"]]):
+        posts = [{"tweet_id": "1", "tweet_text": text, "tweet_language": "en"} for text in texts]
+        add_chunk(spark.createDataFrame(posts, schemas.MASTER), scratch, "master_posts", n)
+        os.utime(f"{scratch}/master_posts.parquet/part-{n:03d}.parquet", (1000 + n, 1000 + n))
+    for size in (1, 1000):
+        scored = flows.score_new_master_stream(spark, scratch, f"{scratch}/work{size}", files_per_batch=size)
+        assert [r["sentiment_score"] for r in scored.collect()] == [1.0]
+
+
+def test_earliest_capture_counts_even_if_it_did_not_match(spark, scratch):
+    # Made-up captures of an edited post.
+    posts = [{"id": 1, "tweet": "other", "created_at": 1000}, {"id": 1, "tweet": "Vexa!", "created_at": 3000},
+             {"id": 2, "tweet": "vexas", "created_at": 1000}]
+    spark.createDataFrame(posts, schemas.ARCHIVE).write.parquet(f"{scratch}/post_archive.parquet")
+    spark.createDataFrame([(1, "v", "vexa", None)], schemas.CATALOG).write.parquet(f"{scratch}/search_catalog.parquet")
+    found = jobs.search_matches(spark, scratch).select("id", "character", F.unix_millis("created_at")).collect()
+    assert [tuple(r) for r in found] == [(1, "v", 1000)]
