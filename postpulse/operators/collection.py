@@ -16,6 +16,7 @@ from ..functions.convert import (decimal_text_to_double, INTEGER_TEXT, integer_t
                                  millis_text_to_timestamp, millis_to_timestamp)
 from ..functions.text import (MENTION, clean_text, code_points, is_blank, link_host, trim_white_space,
                               list_text_elements, mentions, tags_of)
+from .common import stored
 from .master import new_raw_rows
 from .search import keep_newest
 
@@ -317,9 +318,10 @@ def collection_gaps(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 def request_cap_saturation(matches: DataFrame, valid_requests: DataFrame, cap: int) -> DataFrame:
     """Matches per valid request, and whether the cap cut any off.
 
-    The matches feed two aggregations; they are checkpointed once to the
-    shared folder so that matching runs a single time."""
-    matches = matches.select("request_id", "id", "created_at", "nlikes", "nreplies", "nretweets").checkpoint()
+    The matches feed two aggregations; they are stored once in the
+    shared folder, so that matching runs a single time."""
+    matches = matches.select("request_id", "id", "created_at", "nlikes", "nreplies", "nretweets")
+    matches = stored(matches, "request-matches")
     counts = matches.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("matched"), F.count_distinct("id").alias("matched_ids"))
     oldest = keep_newest(matches, "request_id", cap).groupBy("request_id").agg(

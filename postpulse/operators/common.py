@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import fresh_work_dir
+
 # Largest number of rows and bytes a side may have to be broadcast explicitly.
 BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
@@ -38,6 +40,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return df
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows below the shared checkpoint folder and read them back, so that
+    they are computed once and outlive any executor."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_key(columns: list[str]):
     """128-bit key of a row that tells NULL from every value and one column's
     value from its neighbour's."""

@@ -3,20 +3,20 @@ the matches as text rows in the raw layout."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.convert import millis_to_timestamp, to_text
 from ..functions.dates import as_date
-from .common import bounded_broadcast, text_key
+from .common import bounded_broadcast, stored, text_key
 from .search import check_requests, match_queries, query_words, within_bounds, keep_newest
 
 POSTS_PER_REQUEST = 1000
-# Longest time window, in days, that is matched day by day.
-LISTED_DAYS = 100
-# Stands for every day; no post was created on it.
-ANY_DAY = -2**31
+# Days since 1970 are cut into intervals of 1, 2, 4, ... up to 2**DAY_BITS days.
+DAY_BITS = 16
+# What tells captures of a post apart and orders them.
+CAPTURE = ["id", "_h1", "_h2", "created_at", "nlikes", "nreplies", "nretweets"]
 
 
 def text_fields(archive: DataFrame) -> list[Column]:
@@ -57,48 +57,87 @@ def archive_query_matches(archive: DataFrame, queries: DataFrame,
     keys = ["id", "_h1", "_h2"]
     words = query_words(queries, query_col)
     matched = match_queries(keyed.select(*keys, "tweet"), keys, "tweet", words)
-    return keyed.join(matched, keys).drop("_h1", "_h2")
+    return keyed.join(matched, keys)
 
 
-def request_days(valid: DataFrame) -> DataFrame:
-    """Each request once per UTC day its bounds cover, as the day's number.
+def _day(t: Column) -> Column:
+    """Day number of a time, the nearest one that intervals cover; day 0 for NULL."""
+    return F.coalesce(F.greatest(F.lit(0), F.least(F.unix_date(F.to_date(t)), F.lit(2**DAY_BITS - 1))), F.lit(0))
 
-    A request with an open bound, or one of more than LISTED_DAYS days, is
-    listed once under ANY_DAY; one covering no day yields no row."""
-    first, last = F.unix_date(F.to_date("since")), F.unix_date(F.to_date("until"))
-    days = (F.when(F.coalesce(last - first >= LISTED_DAYS, F.lit(True)), F.array(F.lit(ANY_DAY)))
-            .when(first <= last, F.sequence(first, last)))
-    return valid.select("*", F.explode(days).alias("_day"))
 
+def window_intervals(windows: DataFrame) -> DataFrame:
+    """Each window (since, until) once per interval (_level, _block) of its days.
 
-def request_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:
-    """Archive rows matched by each valid request within its time bounds.
-
-    Matches join requests on the query and the creation day, so a post meets
-    only the requests whose window holds its day, however many requests share
-    the query; every match also meets the requests listed under ANY_DAY.  The
-    exact bounds are checked after the join.  Returns the archive columns plus
-    request_id, character, search_query."""
-    valid = (check_requests(requests).where("valid")
-             .select("request_id", "character", F.col("search_query").alias("query"),
-                     "since", "until"))
+    A block of level k holds 2**k days from a multiple of 2**k on.  A window,
+    however long or open, takes two blocks of a level at most, and no day lies
+    in two of its blocks.  One that ends before it begins yields no row."""
+    start = F.when(F.col("since").isNull(), 0).otherwise(_day(F.col("since")))
+    stop = F.when(F.col("until").isNull(), 2**DAY_BITS).otherwise(_day(F.col("until")) + 1)
+    blocks = []
+    for level in range(DAY_BITS + 1):
+        low, high = F.ceil(start / 2**level).cast("int"), F.floor(stop / 2**level).cast("int")
+        blocks += [F.when((low < high) & (low % 2 == 1), F.struct(F.lit(level).alias("_level"), low.alias("_block"))),
+                   F.when((low < high) & (high % 2 == 1), F.struct(F.lit(level).alias("_level"), (high - 1).alias("_block")))]
+    return windows.select("*", F.explode(F.array_compact(F.array(*blocks))).alias("_i")).select("*", "_i.*").drop("_i")
+
+
+def _valid(requests: DataFrame) -> DataFrame:
+    """Valid requests with their window; requests that ask for the same share one."""
+    return check_requests(requests).where("valid").select(
+        "request_id", "character", F.struct(F.col("search_query").alias("query"), "since", "until").alias("window"))
+
+
+def window_matches(valid: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every archive row in each distinct window of requests that it matches.
+
+    A match carries one key per length of interval in use and joins windows by
+    equality, so it only meets those that cover its day; the exact bounds are
+    checked behind the join."""
+    windows = window_intervals(valid.select("window").distinct().select("window", "window.*"))
+    levels = [r[0] for r in windows.select("_level").distinct().collect()]
     t = millis_to_timestamp("created_at")
-    rows = archive_query_matches(archive, valid.select("query")).withColumn(
-        "_day", F.explode(F.array(F.unix_date(F.to_date(t)), F.lit(ANY_DAY))))
-    joined = rows.join(bounded_broadcast(request_days(valid)), ["query", "_day"])
-    return (joined.where(within_bounds(t, F.col("since"), F.col("until")))
-            .withColumnRenamed("query", "search_query").drop("since", "until", "_day"))
+    keys = F.array(*[F.struct(F.lit(level).alias("_level"), F.shiftright(_day(t), level).alias("_block")) for level in levels])
+    if not levels:
+        keys = F.array().cast("array<struct<_level:int,_block:int>>")
+    matches = archive_query_matches(archive, valid.select("window.query")).select("*", F.explode(keys).alias("_i"))
+    joined = matches.select("*", "_i.*").drop("_i").join(bounded_broadcast(windows), ["query", "_level", "_block"])
+    return joined.where(within_bounds(t, F.col("since"), F.col("until"))).drop("query", "since", "until", "_level", "_block")
+
+
+def request_matches(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Archive rows matched by each valid request within its time bounds: the
+    archive columns plus request_id, character, search_query."""
+    valid = _valid(requests)
+    return (window_matches(valid, archive).join(bounded_broadcast(valid), "window")
+            .withColumn("search_query", F.col("window.query")).drop("window", "_h1", "_h2"))
+
+
+def newest_matches(requests: DataFrame, archive: DataFrame, limit: int) -> DataFrame:
+    """The newest ``limit`` of ``request_matches`` per request.
+
+    Only the columns that order captures are ranked, once per distinct window.
+    Whole archive rows are read for what is kept, beside a broadcast while that
+    is small enough."""
+    valid = _valid(requests)
+    ranked = keep_newest(window_matches(valid, archive).select("window", *CAPTURE), "window", limit)
+    kept = stored(ranked.groupBy("window", F.struct(*CAPTURE).alias("_capture")).agg(F.count("*").alias("_copies")), "kept-matches")
+    rows = _keyed(archive).withColumn("_capture", F.struct(*CAPTURE)).join(bounded_broadcast(kept), "_capture")
+    # Where the limit falls between equal captures, only so many of them stay.
+    copy = F.row_number().over(Window.partitionBy("window", "_capture").orderBy("window"))
+    return (rows.withColumn("_copy", copy).where((F.col("_copy") <= limit) & (F.col("_copy") <= F.col("_copies")))
+            .join(bounded_broadcast(valid), "window").withColumn("search_query", F.col("window.query"))
+            .drop("window", "_capture", "_copies", "_copy", "_h1", "_h2"))
 
 
 def ingest_posts(requests: DataFrame, archive: DataFrame, run_date,
                  limit: int = POSTS_PER_REQUEST) -> DataFrame:
     """Raw rows for every valid request: its newest ``limit`` matches, as text."""
-    kept = keep_newest(request_matches(requests, archive), "request_id", limit)
+    kept = newest_matches(requests, archive, limit)
     return to_raw(kept, F.col("search_query"), F.col("character"), as_date(run_date))
 
 
 def ingest_with_request_ids(requests: DataFrame, archive: DataFrame, run_date,
                             limit: int = POSTS_PER_REQUEST) -> DataFrame:
-    kept = keep_newest(request_matches(requests, archive), "request_id", limit)
+    kept = newest_matches(requests, archive, limit)
     return to_raw(kept, F.col("search_query"), F.col("character"), as_date(run_date),
                   extra=(F.col("request_id"),))

@@ -251,7 +251,6 @@ def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def request_cap_saturation(spark: SparkSession, root: str) -> DataFrame:
     """Archive matches per valid request and whether the cap cut any off."""
-    checkpoint_root(spark)
     requests = load(spark, root, "search_requests")
     matches = ingest_ops.request_matches(requests, load(spark, root, "post_archive"))
     valid = search_ops.validate_requests(requests).where("valid")

@@ -1,5 +1,6 @@
 """Runs that write tables, checked on scratch copies of the small tables."""
 
+import datetime as dt
 import random
 import re
 
@@ -307,3 +308,35 @@ def test_requests_meet_posts_with_odd_times(spark):
          (4, "a", "red", "2026-06-02 00:00:00", "2026-06-01 00:00:00", None, None)], schemas.REQUESTS)
     got = {(r.request_id, r.id) for r in ingest.request_matches(asked, posts).collect()}
     assert got == {(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (3, 3)}
+
+
+def test_windows_hold_each_of_their_days_once(spark):
+    from postpulse.operators import ingest
+    def time(day):
+        return None if day is None else dt.datetime(1970, 1, 1) + dt.timedelta(days=day, hours=5)
+    cases = [(0, 0), (1, 1), (5, 12), (3, 700), (None, 9), (7, None), (None, None), (9, 8), (20604, 20604), (65534, 65535)]
+    windows = spark.createDataFrame([(i, time(a), time(b)) for i, (a, b) in enumerate(cases)],
+                                    "i int, since timestamp, until timestamp")
+    found = {}
+    for r in ingest.window_intervals(windows).collect():
+        found.setdefault(r.i, []).append((r["_level"], r["_block"]))
+    for i, (a, b) in enumerate(cases):
+        low, high = a or 0, 65535 if b is None else b
+        days = {low - 1, low, low + 1, (low + high) // 2, high - 1, high, high + 1} & set(range(65536))
+        for day in days:
+            assert sum(day >> level == block for level, block in found.get(i, [])) == (low <= day <= high), (a, b, day)
+        assert len(found.get(i, [])) <= 32
+
+
+def test_newest_matches_are_cut_between_equal_captures(spark):
+    from postpulse import schemas
+    from postpulse.operators import ingest
+    # Made-up posts: three captures of the newest are equal, and two requests ask for the same.
+    posts = [{"id": 1, "created_at": 9000, "tweet": "red", "nlikes": 1}] * 3 + [
+        {"id": 1, "created_at": 9000, "tweet": "red", "nlikes": 2}, {"id": 2, "created_at": 5000, "tweet": "Red"}]
+    asked = spark.createDataFrame([(n, "a", "red", None, None, None, None) for n in (1, 2)], schemas.REQUESTS)
+    archive = spark.createDataFrame(posts, schemas.ARCHIVE)
+    for limit, likes in ((1, [2]), (3, [1, 1, 2]), (5, [0, 1, 1, 1, 2])):
+        rows = ingest.newest_matches(asked, archive, limit).collect()
+        for request in (1, 2):
+            assert sorted(r.nlikes or 0 for r in rows if r.request_id == request) == likes
