@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def test_page_text(spark):
 
 
 def own_text(html):
-    return page_text.article_text(html, [page_text.best_container(page_text.text_blocks(html))])
+    return page_text.article_text(html, [page_text.own_path(html)])
 
 
 def test_containers_inside_an_article_do_not_cut_it():
@@ -124,3 +125,30 @@ def test_tokens_of_lines(spark):
         assert sum(s.tokens for s in r.sections) == r.n_tokens
         assert b"".join(data[s.start:s.stop] for s in r.sections) == data
     assert token_counts.allocate(np.array([2, 3, 1]), np.array([3, 6])).tolist() == [2, 1]
+
+
+def test_untidy_tags_neither_show_nor_hide_text():
+    assert own_text('<article><p>one <img alt="5" tall">two</p><p title=it\'s>three</p><p>it\'s four</p></article>') == (
+        "one two\nthree\nit's four")
+    assert own_text('<article><p>A text.</p><div class="text-widget">Call 555 0100</div></article>') == "A text.\nCall 555 0100"
+    assert own_text("<p>one</p><!-- two > three") == own_text("<p>one</p><b two") == "one"
+
+
+@pytest.mark.parametrize("page", [
+    "<div>x" * 100_000, "<b " * 100_000, "<b " * 100_000 + ">", "<p>" * 100_000, "<div class='my-widget'>x" * 50_000,
+    "<button><p><button>" + "<div>" * 50_000 + "<td>" * 50_000, "<div>" * 50_000 + "</p></li></b>" * 50_000, '<i a="' * 100_001 + ">"],
+    ids=["nested", "unclosed", "closed at last", "paragraphs", "widgets", "shielded", "stray ends", "quotes"])
+def test_untidy_pages_take_seconds(page):
+    start = time.monotonic()
+    own_text(page)
+    assert time.monotonic() - start < 20
+
+
+def test_the_host_puts_a_page_right(spark):
+    text = "<p>Text of the page.</p>" * 5
+    page = f'<body><div class="post">{text}</div>%s</body>'
+    html = [page % ""] * 6 + [page % "<p>Join our readers today, it is free.</p>", f"<body><section><h1>Rare</h1>{text}</section></body>"]
+    df = spark.createDataFrame([(i, "http://h.example/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_articles(df).select("row.page_id", "text").collect()}
+    assert got[6] == got[0] == "\n".join(["Text of the page."] * 5)
+    assert got[7] == "Rare\n" + got[0]
