@@ -28,6 +28,8 @@ from .store import materialize
 
 BLOCK_LINES = 1000
 FILE_BYTES = 1_000_000_000
+# Record bytes, as stored, that a task reads back.
+TASK_BYTES = 16 * 1024 * 1024
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("page_id long, url string, key string, archive string, offset long, length long")
 
@@ -217,7 +219,10 @@ def read_records(places: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [read_record(reader.read(*place)) for place in batch.itertuples(index=False, name=None)]
             yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
-    return (places.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Places are small whatever they lead to, so tasks are counted by the bytes of the records.
+    places = materialize(places.select("archive", "offset", "length"), "record-places")
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return (places.repartitionByRange(tasks, "archive", "offset")
             .sortWithinPartitions("archive", "offset").mapInPandas(
                 read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                       "refers_to long, url string, payload binary"))
