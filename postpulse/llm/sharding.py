@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.common import bounded_broadcast
 from .store import materialize, whole_rows
 
 # Text bytes of an average bucket; a task holds a few times as much.
@@ -34,7 +35,7 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 8, bucket_bytes: int
     starts = (shuffled.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"))
               .select("bucket", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("start")))
     place = F.col("start") + F.col("place")
-    return shuffled.join(starts, "bucket").select(
+    return shuffled.join(bounded_broadcast(starts), "bucket").select(
         "row", F.pmod(place, F.lit(shards)).cast("int").alias("shard"),
         F.floor(place / shards).cast("long").alias("slot"))
 
