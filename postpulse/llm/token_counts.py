@@ -16,10 +16,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from .batches import from_texts
+from .bpe import WORDS
 from .files import storage
 
 # How the rank files' vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs that the library's own splitting cannot stand; their words are found one by one.
+ENDLESS = re.compile(r"(?<!\s)\s{20000}|(?<!\S)\S{20000}")
 SECTION = re.compile(rb"[^\n]*\n|[^\n]+\Z")
 
 
@@ -32,6 +35,13 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known, special_tokens={}), length
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text of any kind."""
+    if len(text) < 20_000 or not ENDLESS.search(text):
+        return encoding.encode_ordinary(text)
+    return [token for word in WORDS.finditer(text) for token in encoding._encode_single_piece(word[0])]
+
+
 def allocate(token_lengths: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """Number of tokens that start in each section.
 
@@ -57,7 +67,7 @@ def section_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
         totals, sections = [], []
         for text in texts:
             data = (text or "").encode("utf-8", "replace")
-            tokens = np.array(encoding.encode_ordinary(text or ""), dtype=np.int64)
+            tokens = np.array(encode(encoding, text or ""), dtype=np.int64)
             ends = np.array([m.end() for m in SECTION.finditer(data)], dtype=np.int64)
             counts = allocate(length[tokens], ends).tolist()
             ends = ends.tolist()

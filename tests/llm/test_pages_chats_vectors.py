@@ -152,3 +152,14 @@ def test_the_host_puts_a_page_right(spark):
     got = {r.page_id: r.text for r in page_text.extract_articles(df).select("row.page_id", "text").collect()}
     assert got[6] == got[0] == "\n".join(["Text of the page."] * 5)
     assert got[7] == "Rare\n" + got[0]
+
+
+@pytest.mark.parametrize("blanks", [25_000, 10_000_000])
+def test_endless_runs_are_counted(blanks):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding, length = token_counts._encoding(file.read())
+    for text in (" " * blanks, f"one two{' ' * blanks}three é", "x" * min(blanks, 1_000_000)):
+        tokens = token_counts.encode(encoding, text)
+        assert length[tokens].sum() == len(text.encode())
+        if blanks < 100_000:
+            assert tokens == encoding.encode_ordinary(text)
