@@ -10,7 +10,7 @@ from .. import schemas
 from ..functions.convert import millis_to_timestamp, to_text
 from ..functions.dates import as_date
 from .common import bounded_broadcast, stored, text_key
-from .search import check_requests, match_queries, query_words, within_bounds, keep_newest
+from .search import check_requests, match_queries, query_words, within_bounds, newest_first
 
 POSTS_PER_REQUEST = 1000
 # Days since 1970 are cut into intervals of 1, 2, 4, ... up to 2**DAY_BITS days.
@@ -119,14 +119,19 @@ def newest_matches(requests: DataFrame, archive: DataFrame, limit: int) -> DataF
     Whole archive rows are read for what is kept, beside a broadcast while that
     is small enough."""
     valid = _valid(requests)
-    ranked = keep_newest(window_matches(valid, archive).select("window", *CAPTURE), "window", limit)
-    kept = stored(ranked.groupBy("window", F.struct(*CAPTURE).alias("_capture")).agg(F.count("*").alias("_copies")), "kept-matches")
-    rows = _keyed(archive).withColumn("_capture", F.struct(*CAPTURE)).join(bounded_broadcast(kept), "_capture")
-    # Where the limit falls between equal captures, only so many of them stay.
+    rank = F.row_number().over(Window.partitionBy("window").orderBy(*newest_first()))
+    ranked = window_matches(valid, archive).select("window", *CAPTURE).withColumn("_rank", rank).where(F.col("_rank") <= limit)
+    kept = stored(ranked.groupBy("window", F.struct(*CAPTURE).alias("_capture")).agg(
+        F.count("*").alias("_copies"), (F.max("_rank") == limit).alias("_last")), "kept-matches")
+    captures = _keyed(archive).withColumn("_capture", F.struct(*CAPTURE))
+    whole = captures.join(bounded_broadcast(kept.where("not _last").select("window", "_capture")), "_capture")
+    # The limit may fall between equal captures, of which only so many stay.
+    last = captures.join(bounded_broadcast(kept.where("_last").drop("_last")), "_capture")
     copy = F.row_number().over(Window.partitionBy("window", "_capture").orderBy("window"))
-    return (rows.withColumn("_copy", copy).where((F.col("_copy") <= limit) & (F.col("_copy") <= F.col("_copies")))
-            .join(bounded_broadcast(valid), "window").withColumn("search_query", F.col("window.query"))
-            .drop("window", "_capture", "_copies", "_copy", "_h1", "_h2"))
+    last = (last.withColumn("_copy", copy).where((F.col("_copy") <= limit) & (F.col("_copy") <= F.col("_copies")))
+            .drop("_copy", "_copies"))
+    return (whole.unionByName(last).join(bounded_broadcast(valid), "window")
+            .withColumn("search_query", F.col("window.query")).drop("window", "_capture", "_h1", "_h2"))
 
 
 def ingest_posts(requests: DataFrame, archive: DataFrame, run_date,
