@@ -5,8 +5,10 @@ benchmark items, scored by BM25.  Scores are shares of what an item's own text
 would score, so one threshold fits long and short items.  Retrieval is
 document-at-a-time with block maxima: postings that cannot reach the threshold
 are skipped, and all items at or above it are returned.  A hit counts when the
-passage also holds enough of the item's question and of its answer.  Only
-letters and digits count: case, punctuation and other signs make no difference.
+passage also holds enough of the item's question and of its answer.  Passages
+are two to four times as long as the item they are compared with, so items of
+other lengths never change what counts as one passage.  Only letters and digits
+count: case, punctuation and other signs make no difference.
 """
 
 from __future__ import annotations
@@ -60,73 +62,62 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return np.unique(_combined(codes, min(GRAM, len(codes)))) if len(codes) else codes
 
 
-class _Members:
-    """Fast test of many hashes against a set."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = np.unique(values)
-        self.seen = np.zeros(2**20, dtype=bool)
-        self.seen[self.values >> np.uint64(44)] = True
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-        return maybe[np.isin(hashes[maybe], self.values)]
-
-
 class Totals(NamedTuple):
     """Figures over all items, for an index that holds a part of them."""
     items: int
     words: int
-    longest: int
     terms: np.ndarray  # hashes of words in order
     held: np.ndarray  # number of items that hold each
 
 
-class ItemIndex:
-    """Postings of benchmark items with impacts, list maxima and block maxima.
+class Item(NamedTuple):
+    """An item with the hashes of its words, and of its question's and answer's word runs."""
+    id: int | None
+    codes: np.ndarray
+    parts: list[np.ndarray]
 
-    Scores and passages follow ``totals``, or the given items if these are all."""
 
-    def __init__(self, items: list[tuple[int | None, str, str]], totals: Totals | None = None):
-        codes, longest, self.ids, self.parts = [], [], [], []
-        for item_id, question, answer in items:
-            words = Words([_plain(question), _plain(answer)])
-            if len(words.start):
-                codes.append(words.codes)
-                self.ids.append(item_id)
-                parts = [words.codes[words.first[i]:words.first[i + 1]] for i in (0, 1)]
-                self.parts.append([_grams(part) for part in parts])
-                longest.append((min(GRAM, max(map(len, parts))), _grams(max(parts, key=len))))
-        # Word runs, by length, and how many of them any verified passage holds.
-        runs: dict[int, list[np.ndarray]] = {}
-        for run, part in longest:
-            runs.setdefault(run, []).append(part)
-        self.fewest = min((int(np.ceil(OVERLAP * len(part))) for _, part in longest), default=1)
-        self.triggers = {run: _Members(np.concatenate(parts)) for run, parts in runs.items()}
-        lengths = np.array([len(c) for c in codes], dtype=float)
-        self.terms, column = np.unique(np.concatenate(codes) if codes else np.zeros(0, np.uint64), return_inverse=True)
-        item = np.repeat(np.arange(len(codes)), lengths.astype(int))
-        pairs, times = np.unique(column * max(1, len(codes)) + item, return_counts=True)
-        term, item = np.divmod(pairs, max(1, len(codes)))
-        held = np.bincount(term, minlength=len(self.terms))
-        totals = totals or Totals(len(codes), int(lengths.sum()), int(max([0, *lengths])), self.terms, held)
-        self.stride = max(STRIDE, totals.longest)
+def _hashed(items: list[tuple[int | None, str, str]]) -> list[Item]:
+    """The items that hold any words."""
+    found = []
+    for item_id, question, answer in items:
+        words = Words([_plain(question), _plain(answer)])
+        if len(words.start):
+            codes = words.codes
+            found.append(Item(item_id, codes, [_grams(codes[words.first[i]:words.first[i + 1]]) for i in (0, 1)]))
+    return found
+
+
+def _totals(items: list[Item]) -> Totals:
+    each = [np.unique(item.codes) for item in items]
+    terms, held = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_counts=True)
+    return Totals(len(items), sum(len(item.codes) for item in items), terms, held)
+
+
+class ItemIndex:
+    """Postings of items of similar length with impacts, list maxima and block maxima."""
+
+    def __init__(self, items: list[Item], totals: Totals, stride: int):
+        self.items, self.stride = items, stride
+        lengths = np.array([len(item.codes) for item in items])
+        self.terms, column = np.unique(np.concatenate([item.codes for item in items]), return_inverse=True)
+        pairs, times = np.unique(column * len(items) + np.repeat(np.arange(len(items)), lengths), return_counts=True)
+        term, item = np.divmod(pairs, len(items))
         among = totals.held[np.searchsorted(totals.terms, self.terms)]
         rarity = np.log1p((totals.items - among + 0.5) / (among + 0.5))
-        scale = K1 * (1 - B + B * lengths / max(1.0, totals.words / max(1, totals.items)))
+        scale = K1 * (1 - B + B * lengths * totals.items / totals.words)
         impact = rarity[term] * times * (K1 + 1) / (times + scale[item])
-        impact /= np.bincount(item, impact, minlength=len(codes))[item]
-        bounds = np.concatenate([[0], np.cumsum(held)])
+        impact /= np.bincount(item, impact)[item]
+        bounds = np.searchsorted(term, np.arange(len(self.terms) + 1))
         self.postings = []
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = impact[a:b]
             maxima = [float(own[i:i + POSTING_BLOCK].max()) for i in range(0, b - a, POSTING_BLOCK)]
             self.postings.append((item[a:b].tolist(), own.tolist(), maxima, max(maxima)))
+        self.most = np.array([posting[3] for posting in self.postings])
 
     def numbers(self, codes: np.ndarray) -> np.ndarray:
         """Term number of each word; -1 for words that no item holds."""
-        if not len(self.terms):
-            return np.full(len(codes), -1)
         at = np.minimum(np.searchsorted(self.terms, codes), len(self.terms) - 1)
         return np.where(self.terms[at] == codes, at, -1)
 
@@ -137,10 +128,10 @@ class ItemIndex:
 
         def advance(cursor: list, target: int) -> None:
             cursor[1] = bisect_left(cursor[2], target, cursor[1])
-            cursor[0] = cursor[2][cursor[1]] if cursor[1] < len(cursor[2]) else len(self.ids)
+            cursor[0] = cursor[2][cursor[1]] if cursor[1] < len(cursor[2]) else len(self.items)
 
         while True:
-            cursors = sorted((c for c in cursors if c[0] < len(self.ids)), key=lambda c: c[0])
+            cursors = sorted((c for c in cursors if c[0] < len(self.items)), key=lambda c: c[0])
             bound, pivot = 0.0, None
             for k, c in enumerate(cursors):
                 bound += c[5]
@@ -151,7 +142,7 @@ class ItemIndex:
                 return found
             while k + 1 < len(cursors) and cursors[k + 1][0] == pivot:
                 k += 1
-            bound, after = 0.0, len(self.ids) if k + 1 == len(cursors) else cursors[k + 1][0]
+            bound, after = 0.0, len(self.items) if k + 1 == len(cursors) else cursors[k + 1][0]
             for c in cursors[:k + 1]:
                 at = bisect_left(c[2], pivot, c[1])
                 if at < len(c[2]):
@@ -171,41 +162,63 @@ class ItemIndex:
             if score >= threshold:
                 found.append((pivot, score))
 
+    def hits(self, codes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, tuple[float, float, float]]]:
+        """(text number, item number, (score, question overlap, answer overlap))
+        of each passage that holds an item; text i has the words from first[i] on."""
+        length, window = np.diff(first), 2 * self.stride
+        passages = np.where(length > 0, np.maximum(0, -(-(length - window) // self.stride)) + 1, 0)
+        text = np.repeat(np.arange(len(length)), passages)
+        order = np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
+        start = first[text] + order * self.stride
+        end = np.minimum(start + window, first[text + 1])
+        # Each passage is a query of the distinct item words that it holds.
+        numbers = self.numbers(codes)
+        known = np.flatnonzero(numbers >= 0)
+        low, high = np.searchsorted(known, start), np.searchsorted(known, end)
+        size = high - low
+        at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+        query, term = np.divmod(np.unique(np.repeat(np.arange(len(text)), size) * len(self.terms) + numbers[known[at]]),
+                                len(self.terms))
+        # Retrieval ends at once where all list maxima together stay below the threshold.
+        reach = np.bincount(query, self.most[term], minlength=len(text))
+        bounds = np.searchsorted(query, np.arange(len(text) + 1))
+        for p in np.flatnonzero(reach >= RETRIEVED - 1e-6):
+            grams = None
+            for item, score in self.retrieve(term[bounds[p]:bounds[p + 1]].tolist(), RETRIEVED):
+                if grams is None:
+                    own = codes[start[p]:end[p]]
+                    grams = np.concatenate([_combined(own, k) for k in range(1, GRAM + 1) if len(own) >= k])
+                shares = [float(np.isin(part, grams).mean()) if len(part) else 1.0 for part in self.items[item].parts]
+                if min(shares) >= OVERLAP:
+                    yield int(text[p]), item, (score, *shares)
+
+
+class Benchmark:
+    """Indexes of benchmark items, one for every doubling of their length.
+
+    Scores follow ``totals``, or the given items if these are all."""
+
+    def __init__(self, items: list[tuple[int | None, str, str]], totals: Totals | None = None):
+        groups: dict[int, list[Item]] = {}
+        hashed = _hashed(items)
+        for item in hashed:
+            groups.setdefault(max(STRIDE, 1 << (len(item.codes) - 1).bit_length()), []).append(item)
+        totals = totals or _totals(hashed)
+        self.indexes = [ItemIndex(group, totals, stride) for stride, group in sorted(groups.items())]
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int | None, float, float, float]]:
         """(text number, item id, score, question overlap, answer overlap) of
         every item in every text, by its best passage."""
-        window = 2 * self.stride
         for begin, stop in slices(texts):
             words = Words([_plain(text) for text in texts[begin:stop]])
             codes = words.codes
-            # A passage with fewer word runs of items than the verification asks
-            # of any item fails it whatever its score, so it is not looked up.
-            marked = np.zeros(len(codes) + 1, dtype=np.int64)
-            for run, members in self.triggers.items():
-                if len(codes) >= run:
-                    marked[1 + members.places(_combined(codes, run))] = 1
-            sums = np.cumsum(marked)
-            length = np.diff(words.first)
-            passages = np.where(length > 0, np.maximum(0, -(-(length - window) // self.stride)) + 1, 0)
-            text = np.repeat(np.arange(len(length)), passages)
-            order = np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
-            start = words.first[text] + order * self.stride
-            end = np.minimum(start + window, words.first[text + 1])
-            hits: dict[tuple[int, int], tuple] = {}
-            for p in np.flatnonzero(sums[end] - sums[start] >= self.fewest):
-                terms = np.unique(self.numbers(codes[start[p]:end[p]]))
-                terms = terms[terms >= 0]
-                grams = None
-                for item, score in self.retrieve(terms.tolist(), RETRIEVED):
-                    if grams is None:
-                        own = codes[start[p]:end[p]]
-                        grams = np.concatenate([_combined(own, k) for k in range(1, GRAM + 1) if len(own) >= k])
-                    shares = [float(np.isin(part, grams).mean()) if len(part) else 1.0 for part in self.parts[item]]
-                    if min(shares) >= OVERLAP:
-                        key = (int(text[p]), item)
-                        hits[key] = max(hits.get(key, (0.0,)), (score, *shares))
-            for (i, item), best in sorted(hits.items()):
-                yield begin + i, self.ids[item], *best
+            best: dict[tuple[int, int, int], tuple] = {}
+            for number, index in enumerate(self.indexes):
+                for text, item, figures in index.hits(codes, words.first):
+                    key = (text, number, item)
+                    best[key] = max(best.get(key, (0.0,)), figures)
+            for (text, number, item), figures in sorted(best.items()):
+                yield begin + text, self.indexes[number].items[item].id, *figures
 
 
 def _totals_by_part(items: DataFrame) -> Callable[[int], Totals]:
@@ -221,7 +234,7 @@ def _totals_by_part(items: DataFrame) -> Callable[[int], Totals]:
     words = materialize(items.select("part", hashes(F.concat_ws("\n", "question", "answer")).alias("words"))
                         .where(F.size("words") > 0), "item-words")
     size = F.size("words")
-    figures = [int(n or 0) for n in words.agg(F.count(size), F.sum(size), F.max(size)).first()]
+    figures = [int(n or 0) for n in words.agg(F.count(size), F.sum(size)).first()]
     held = materialize(words.select("part", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("held"), F.collect_set("part").alias("parts")), "item-word-counts")
 
@@ -242,7 +255,7 @@ def _indexes(items: DataFrame) -> Iterator:
     totals = _totals_by_part(items) if parts > 1 else lambda part: None
     for part in range(parts):
         rows = items.where(F.col("part") == part)
-        yield spark.sparkContext.broadcast(ItemIndex(sorted(
+        yield spark.sparkContext.broadcast(Benchmark(sorted(
             ((r.item_id, r.question or "", r.answer or "") for r in rows.collect()),
             key=lambda item: (item[0] is None, item[0] or 0, *item[1:])), totals(part)))
 
