@@ -4,7 +4,8 @@ Every passage of every document is a query against an inverted index of the
 benchmark items, scored by BM25.  Scores are shares of what an item's own text
 would score, so one threshold fits long and short items.  Retrieval is
 document-at-a-time with block maxima: postings that cannot reach the threshold
-are skipped, and all items at or above it are returned.  A hit counts when the
+are skipped, and all items at or above it are returned.  Maxima over small groups
+of items tell for many passages at once which of them retrieve nothing.  A hit counts when the
 passage also holds enough of the item's question and of its answer.  Passages
 are two to four times as long as the item they are compared with, so items of
 other lengths never change what counts as one passage.  Only letters and digits
@@ -35,6 +36,9 @@ RETRIEVED = 0.5
 OVERLAP = 0.5
 STRIDE = 64
 POSTING_BLOCK = 16
+GROUP = 4
+# Sums of maxima that are held in memory at once.
+SUMS_AT_ONCE = 4_000_000
 # Items held in memory by a task at once; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 GRAM = 3
@@ -62,6 +66,11 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return np.unique(_combined(codes, min(GRAM, len(codes)))) if len(codes) else codes
 
 
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of every run, one run after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 class Totals(NamedTuple):
     """Figures over all items, for an index that holds a part of them."""
     items: int
@@ -114,13 +123,36 @@ class ItemIndex:
             own = impact[a:b]
             maxima = [float(own[i:i + POSTING_BLOCK].max()) for i in range(0, b - a, POSTING_BLOCK)]
             self.postings.append((item[a:b].tolist(), own.tolist(), maxima, max(maxima)))
-        self.most = np.array([posting[3] for posting in self.postings])
+        # Maxima of each word over groups of neighbouring items.
+        self.groups = -(-len(items) // GROUP)
+        key = term * self.groups + item // GROUP
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        self.group, self.most = key[starts] % self.groups, np.maximum.reduceat(impact, starts)
+        self.group_bounds = np.searchsorted(key[starts] // self.groups, np.arange(len(self.terms) + 1))
 
     def numbers(self, codes: np.ndarray) -> np.ndarray:
         """Term number of each word; -1 for words that no item holds."""
         at = np.minimum(np.searchsorted(self.terms, codes), len(self.terms) - 1)
         return np.where(self.terms[at] == codes, at, -1)
 
+    def reaching(self, terms: np.ndarray, bounds: np.ndarray, threshold: float) -> Iterator[int]:
+        """Queries for which the maxima of some group of items add up to
+        ``threshold``; no other can retrieve anything.  Query i has the terms
+        from bounds[i] on."""
+        size = self.group_bounds[terms + 1] - self.group_bounds[terms]
+        sums = np.concatenate([[0], np.cumsum(size)])[bounds]
+        begin = 0
+        while begin < len(bounds) - 1:
+            stop = min(int(np.searchsorted(sums, sums[begin] + SUMS_AT_ONCE, "right")) - 1,
+                       begin + SUMS_AT_ONCE // self.groups)
+            stop = max(stop, begin + 1)
+            own = slice(bounds[begin], bounds[stop])
+            at = _runs(self.group_bounds[terms[own]], size[own])
+            query = np.repeat(np.repeat(np.arange(stop - begin), np.diff(bounds[begin:stop + 1])), size[own])
+            most = np.bincount(query * self.groups + self.group[at], self.most[at], (stop - begin) * self.groups)
+            yield from begin + np.flatnonzero(most.reshape(-1, self.groups).max(axis=1) >= threshold - 1e-6)
+            begin = stop
+
     def retrieve(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All (item number, score) with a score of at least ``threshold``."""
         threshold -= 1e-9
@@ -175,14 +207,11 @@ class ItemIndex:
         numbers = self.numbers(codes)
         known = np.flatnonzero(numbers >= 0)
         low, high = np.searchsorted(known, start), np.searchsorted(known, end)
-        size = high - low
-        at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
-        query, term = np.divmod(np.unique(np.repeat(np.arange(len(text)), size) * len(self.terms) + numbers[known[at]]),
-                                len(self.terms))
-        # Retrieval ends at once where all list maxima together stay below the threshold.
-        reach = np.bincount(query, self.most[term], minlength=len(text))
+        query = np.repeat(np.arange(len(text)), high - low)
+        pairs = np.unique(query * len(self.terms) + numbers[known[_runs(low, high - low)]])
+        query, term = np.divmod(pairs, len(self.terms))
         bounds = np.searchsorted(query, np.arange(len(text) + 1))
-        for p in np.flatnonzero(reach >= RETRIEVED - 1e-6):
+        for p in self.reaching(term, bounds, RETRIEVED):
             grams = None
             for item, score in self.retrieve(term[bounds[p]:bounds[p + 1]].tolist(), RETRIEVED):
                 if grams is None:

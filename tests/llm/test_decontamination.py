@@ -102,6 +102,14 @@ def test_hits_equal_plain_bm25_over_all_passages():
     assert sum(map(len, found.values())) > 40
 
 
+def test_bounds_in_small_steps_find_the_same(monkeypatch):
+    items = invented_items(50, 9)
+    texts = [" ".join(q + " " + a for _, q, a in items[i:i + 9]) for i in range(40)] + [None, ""]
+    whole = list(d.Benchmark(items).search(texts))
+    monkeypatch.setattr(d, "SUMS_AT_ONCE", 30)
+    assert len(whole) > 300 and list(d.Benchmark(items).search(texts)) == whole
+
+
 def test_a_long_item_changes_no_other_hit():
     # Made-up item whose question and answer stand 900 words apart in the second text.
     short = (1, "which river runs through the old town of the north?", "the wide green one")
