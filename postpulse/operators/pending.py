@@ -64,6 +64,15 @@ def pending_queue(master: DataFrame, sentiment: DataFrame, k: int = POSTS_PER_GR
     return queue.orderBy(*queue_order()) if ordered else queue
 
 
+def backlog(master: DataFrame, sentiment: DataFrame, languages=QUEUE_LANGUAGES,
+            max_len: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """Distinct (tweet_id, tweet_text, tweet_language) of all unscored posts that
+    the queue would admit at some rank."""
+    admitted = master.where(F.col("tweet_language").isin(list(languages)) & (code_points("tweet_text") < max_len))
+    return admitted.select("tweet_id", "tweet_text", "tweet_language").distinct().join(
+        sentiment.select("tweet_id"), "tweet_id", "left_anti")
+
+
 def take_budget(queue: DataFrame, budget: int = SCORING_BUDGET) -> DataFrame:
     """The first ``budget`` rows of the queue in queue order."""
     return queue.orderBy(*queue_order()).limit(budget)

@@ -429,6 +429,18 @@ def daily_flow_run(spark: SparkSession, root: str, run_date=RUN_DATE) -> DataFra
     return rehearse_day(spark, root, run_date)
 
 
+def score_texts_once(spark: SparkSession, root: str) -> DataFrame:
+    """The whole backlog scored with one call per distinct text and language."""
+    from .ledger import score_texts_once as score_once
+    return score_once(spark, root)
+
+
+def publish_layer_views(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the permanent views, as another session sees them, around one scoring run."""
+    from .views import publish_layer_views as publish
+    return publish(spark, root)
+
+
 def hand_over_to_stream(spark: SparkSession, root: str) -> DataFrame:
     """Master filled by batch runs, by a stream through May 2026, then by batch runs again."""
     from .runs import hand_over_to_stream as hand_over

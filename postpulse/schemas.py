@@ -69,6 +69,15 @@ SENTIMENT = T.StructType([
 ])
 SENTIMENT_COLUMNS = SENTIMENT.fieldNames()
 
+# What a scorer returned for a text, and how many posts waited for it then.
+TEXT_SCORES = T.StructType([
+    T.StructField("tweet_text", T.StringType()),
+    T.StructField("tweet_language", T.StringType()),
+    T.StructField("sentiment_score", T.DoubleType()),
+    T.StructField("sentiment_magnitude", T.DoubleType()),
+    T.StructField("posts", T.LongType()),
+])
+
 PENDING = T.StructType([
     T.StructField("tweet_id", T.StringType()),
     T.StructField("tweet_text", T.StringType()),
@@ -113,4 +122,5 @@ TABLE_SCHEMAS = {
     "raw_posts": RAW,
     "master_posts": MASTER,
     "post_sentiment": SENTIMENT,
+    "text_scores": TEXT_SCORES,
 }

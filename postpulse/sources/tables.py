@@ -68,6 +68,18 @@ def holds_flat_files(spark: SparkSession, path: str) -> bool:
                not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def holds_rows_or_schema(spark: SparkSession, path: str) -> bool:
+    """True when a table holds a data file, at any depth."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def append_table(df: DataFrame, path: str, schema=None,
                  partition_by: str | None = None) -> None:
     """Append rows to a table folder, matching columns by name.

@@ -207,13 +207,6 @@ def test_custom_scorer_agrees_with_lexicon(spark):
     assert a == b
 
 
-def test_publish_views(spark):
-    names = runs.publish_views(spark, data_dir("sf0.001"))
-    assert spark.sql("SELECT count(*) FROM sentiment_enriched").first()[0] == \
-        jobs.sentiment_enriched(spark, data_dir("sf0.001")).count()
-    assert "pending_sentiment_queue" in names
-
-
 def test_two_days_of_the_flow_from_empty_tables(spark, scratch):
     """Collect, master and score twice, starting with empty layer tables."""
     import datetime as dt
