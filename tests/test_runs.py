@@ -333,3 +333,35 @@ def test_newest_matches_are_cut_between_equal_captures(spark):
         rows = ingest.newest_matches(asked, archive, limit).collect()
         for request in (1, 2):
             assert sorted(r.nlikes or 0 for r in rows if r.request_id == request) == likes
+
+
+def stored_rows(spark, job):
+    """The rows a job returns, and how many it stored on the way."""
+    from pathlib import Path
+    from postpulse.session import checkpoint_root
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    result = job().collect()
+    return result, sum(spark.read.parquet(str(p)).count() for p in set(folder.iterdir()) - before if any(p.glob("*.parquet")))
+
+
+def posts_and_requests(spark):
+    """60 made-up posts, a minute apart, and 40 requests that each start at another one."""
+    from postpulse import schemas
+    noon = 1_780_315_200_000  # 2026-06-01 12:00 UTC
+    posts = [{"id": n, "created_at": noon + n * 60_000, "tweet": "red"} for n in range(60)]
+    # One faulty post has two times.
+    posts.append({"id": 59, "created_at": noon, "tweet": "red"})
+    asked = [(n, "a", "red", f"2026-06-01 12:{n:02d}:00", None, None, None) for n in range(40)]
+    return spark.createDataFrame(asked, schemas.REQUESTS), spark.createDataFrame(posts, schemas.ARCHIVE)
+
+
+def test_cap_report_stores_each_match_once_for_all_requests(spark):
+    from postpulse.operators import collection
+    asked, archive = posts_and_requests(spark)
+    result, stored = stored_rows(spark, lambda: collection.request_cap_saturation(asked, archive, 30))
+    noon = dt.datetime(2026, 6, 1, 12)
+    assert sorted(tuple(r) for r in result) == [
+        (n, 60 - n + (n == 0), 60 - n, 60 - n > 30, min(60 - n, 30), noon + dt.timedelta(minutes=max(n, 30)))
+        for n in range(40)]
+    assert stored <= 61 + 2 * 40
