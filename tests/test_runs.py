@@ -365,3 +365,11 @@ def test_cap_report_stores_each_match_once_for_all_requests(spark):
         (n, 60 - n + (n == 0), 60 - n, 60 - n > 30, min(60 - n, 30), noon + dt.timedelta(minutes=max(n, 30)))
         for n in range(40)]
     assert stored <= 61 + 2 * 40
+
+
+def test_newest_matches_store_no_row_per_request_and_post(spark):
+    from postpulse.operators import ingest
+    asked, archive = posts_and_requests(spark)
+    result, stored = stored_rows(spark, lambda: ingest.newest_matches(asked, archive, 30))
+    assert sorted((r.request_id, r.id) for r in result) == [(n, i) for n in range(40) for i in range(max(n, 30), 60)]
+    assert stored <= 2 * 61 + 4 * 40
