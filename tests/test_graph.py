@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from postpulse.operators import graph
 from postpulse.plans import jobs
 from tests.compare import duck
 from tests.conftest import data_dir
@@ -74,3 +75,14 @@ def test_pagerank_matches_dense_power_iteration(spark, folder):
     for node in nodes:
         assert abs(got[node][0] - r[index[node]]) < 1e-9
         assert got[node][1] == sum(w for (_, b), w in weights.items() if b == node)
+
+
+def test_pagerank_sends_no_table_of_accounts_to_the_driver(spark):
+    posts = spark.createDataFrame([(n, n % 7, [(str(n % 5),)]) for n in range(40)],
+                                  "id long, user_id long, reply_to array<struct<id: string>>")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        assert abs(sum(r["rank"] for r in graph.pagerank(posts).collect()) - 1) < 1e-6
+    finally:
+        spark.conf.unset(limit)
