@@ -373,3 +373,15 @@ def test_newest_matches_store_no_row_per_request_and_post(spark):
     result, stored = stored_rows(spark, lambda: ingest.newest_matches(asked, archive, 30))
     assert sorted((r.request_id, r.id) for r in result) == [(n, i) for n in range(40) for i in range(max(n, 30), 60)]
     assert stored <= 2 * 61 + 4 * 40
+
+
+def test_post_stats_read_the_raw_rows_once_for_all_dates(spark, scratch, monkeypatch):
+    from postpulse import schemas
+    days = [dt.date(2026, 6, n) for n in (1, 2, 3, 4)]
+    raw = [{"id": str(n % 3), "nlikes": str(n), "_data_ingest_date": day} for n, day in enumerate(days)]
+    spark.createDataFrame(raw, schemas.RAW).write.parquet(table_path(scratch, "raw_posts"))
+    calls, stats = [], collection.id_date_stats
+    monkeypatch.setattr(collection, "id_date_stats", lambda rows: calls.append(rows) or stats(rows))
+    got = {tuple(r)[:5] for r in runs.build_post_stats(spark, scratch, f"{scratch}/stats").collect()}
+    assert got == {("0", days[0], days[3], 2, 3), ("1", days[1], days[1], 1, 1), ("2", days[2], days[2], 1, 2)}
+    assert len(calls) <= 2  # the empty table and all dates
