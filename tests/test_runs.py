@@ -335,6 +335,24 @@ def test_newest_matches_are_cut_between_equal_captures(spark):
             assert sorted(r.nlikes or 0 for r in rows if r.request_id == request) == likes
 
 
+def test_only_posts_within_some_window_are_searched(spark):
+    from postpulse import schemas
+    from postpulse.operators import ingest
+    day = 86_400_000
+    posts = spark.createDataFrame([{"id": n, "created_at": n * day, "tweet": "red"} for n in range(1, 9)]
+                                  + [{"id": 9, "tweet": "red"}], schemas.ARCHIVE)
+
+    def searched(*dates):
+        asked = spark.createDataFrame([(n, "a", "red", None, None, d, None) for n, d in enumerate(dates)], schemas.REQUESTS)
+        matches, _ = ingest.placed_matches(ingest.valid_requests(asked), posts)
+        return sorted(r["id"] for r in matches.collect())
+
+    assert searched("1970-01-04") == [3]
+    assert searched("1970-01-04", "1970-01-06") == [3, 4, 5]
+    assert searched("1970-01-04", None) == list(range(1, 10))
+    assert searched() == []
+
+
 def stored_rows(spark, job):
     """The rows a job returns, and how many it stored on the way."""
     from pathlib import Path
