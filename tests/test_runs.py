@@ -113,6 +113,31 @@ def test_drain_scores_same_ids_whatever_the_budget(spark):
     assert ids(a) == ids(b)
 
 
+def test_drain_goes_on_behind_an_id_with_many_rows(spark, scratch, monkeypatch):
+    from postpulse import schemas
+    monkeypatch.setattr(runs, "FRONTIER_ROWS", 0, raising=False)
+    # Made-up posts: one was collected with 120 different numbers of likes.
+    posts = [("a", "good " * 9, likes) for likes in range(120)] + [("b", "bad", 0), ("c", "good", 0), (None, "so", 0)]
+    spark.createDataFrame([{"tweet_id": i, "tweet_text": text, "tweet_likes": likes, "tweet_language": "en",
+                            "scrap_search_character": "x"} for i, text, likes in posts],
+                          schemas.MASTER).write.parquet(table_path(scratch, "master_posts"))
+    spark.createDataFrame([("en", "good", 1.0), ("en", "bad", -1.0)], schemas.LEXICON).write.parquet(
+        table_path(scratch, "sentiment_lexicon"))
+    rounds = runs.drain_scoring_queue(spark, scratch, dt.date(2026, 7, 1), budget=1).orderBy("round").collect()
+    assert [(r.tweet_id, r.sentiment_score, r._data_sentiment_date.day, r.round) for r in rounds] == [
+        ("a", 1.0, 1, 0), (None, 0.0, 2, 1), ("b", -1.0, 3, 2), ("c", 1.0, 4, 3)]
+
+
+def test_only_groups_that_stay_blocked_are_left_out(spark):
+    from postpulse.operators import pending
+    # In group b the first long text may go, because its id has a short text in group c.
+    rows = [(f"{group}{n}", "en", group, 500) for group in "ab" for n in range(100)]
+    rows += [("a", "en", "a", 5), ("b", "en", "b", 5), ("b0", "en", "c", 5), (None, "en", None, 5)]
+    frame = spark.createDataFrame(rows, "tweet_id string, tweet_language string, scrap_search_character string, tweet_length long")
+    left = pending.without_blocked_groups(frame).groupBy("scrap_search_character").count().collect()
+    assert {tuple(r) for r in left} == {("b", 101), ("c", 1), (None, 1)}
+
+
 def test_rebuild_swaps_in_complete_table(spark, tables):
     expected = jobs.rebuild_master_full(spark, tables).count()
     old_count = spark.read.parquet(table_path(tables, "master_posts")).count()
