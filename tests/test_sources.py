@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.sources.archive import read_archive
+from postpulse.sources.archive import parse_lines, read_archive
 from postpulse.sources.catalog import read_catalog_csv
 from postpulse.sources.tables import append_table, create_layer_tables, read_table, swap_in
 from postpulse.session import table_path
@@ -70,3 +70,10 @@ def test_scale_settings_size_partitions_for_the_data():
     assert small["spark.sql.shuffle.partitions"] == "24"
     big = scale_settings(100 * 1024 ** 4, 8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+
+
+def test_only_bad_lines_keep_their_text(spark):
+    # Made-up lines; the second is deliberately broken.
+    lines = spark.createDataFrame([('{"id": 1, "tweet": "a"}',), ('{"id": 2',)], "line string")
+    parsed = parse_lines(lines).select("good", "line", "post.id").collect()
+    assert sorted(map(tuple, parsed), key=str) == [(False, '{"id": 2', None), (True, None, 1)]
