@@ -428,3 +428,18 @@ def test_post_stats_read_the_raw_rows_once_for_all_dates(spark, scratch, monkeyp
     got = {tuple(r)[:5] for r in runs.build_post_stats(spark, scratch, f"{scratch}/stats").collect()}
     assert got == {("0", days[0], days[3], 2, 3), ("1", days[1], days[1], 1, 1), ("2", days[2], days[2], 1, 2)}
     assert len(calls) <= 2  # the empty table and all dates
+
+
+def test_post_stats_rewrite_the_large_table_once_a_span_of_dates(spark, scratch, monkeypatch):
+    from postpulse import schemas
+    days = [None, *(dt.date(2026, 6, n) for n in range(1, 9))]
+    raw = [{"id": i, "nlikes": likes, "_data_ingest_date": day} for n, day in enumerate(days)
+           for i, likes in [("all", str(9 - n)), ("all", "x"), (str(n % 4), str(n)), (None, "1")]]
+    spark.createDataFrame(raw, schemas.RAW).write.parquet(table_path(scratch, "raw_posts"))
+    table, written, swap_in = f"{scratch}/stats", [], runs.swap_in
+    monkeypatch.setattr(runs, "swap_in", lambda s, staged, target: written.append(target) or swap_in(s, staged, target))
+    got = {tuple(r)[:5] for r in runs.build_post_stats(spark, scratch, table).collect()}
+    assert got == {("all", None, days[8], 18, 1), ("0", None, days[8], 3, 8),
+                   ("1", days[1], days[5], 2, 5), ("2", days[2], days[6], 2, 6), ("3", days[3], days[7], 2, 7)}
+    assert len(written) - written.count(table) == len(days)  # each date is merged by itself
+    assert written.count(table) == 1 + 3  # the empty table and three spans
