@@ -36,6 +36,19 @@ def test_enriched_averages(spark):
         ("9", None, None, None, None, None)]
 
 
+def test_enriched_view_joins_scores_and_posts_once_for_both_averages(spark, scratch):
+    master_rows(spark, [("1", "en", "a", "x"), ("1", "en", "a", "x"), ("2", "ja", "b", "x"), (None, "en", "a", "x")]
+                ).write.parquet(f"{scratch}/master")
+    sentiment_rows(spark, [("1", 0.5, 0.5), ("1", -1.0, None), ("2", 0.5, None), (None, 1.0, 1.0)]
+                   ).write.parquet(f"{scratch}/sentiment")
+    out = enrich.enrich(spark.read.parquet(f"{scratch}/sentiment"), spark.read.parquet(f"{scratch}/master"))
+    got = sorted(tuple(r) for r in out.where("tweet_id is not null").select("tweet_id", *schemas.AVERAGE_COLUMNS).collect())
+    assert got == [("1", -0.25, 0.5, -0.25, 0.5)] * 4 + [("2", 0.5, None, 0.5, None)]
+    assert [tuple(r) for r in out.where("tweet_id is null").select(*schemas.AVERAGE_COLUMNS).collect()] == [(None,) * 4]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "tweet_text" in line for line in plan.splitlines()) == 1
+
+
 def test_queue_ranks_before_length_filter(spark):
     m = master_rows(spark, [(str(i), "en", "g", "x" * n) for i, n in enumerate([450, 400, 399, 10])])
     none = sentiment_rows(spark, [])
